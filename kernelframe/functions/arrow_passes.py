@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kernelframe.config import BROADCAST_LIMIT_BYTES, DRIVER_VALUES_LIMIT
+from kernelframe.config import BROADCAST_LIMIT_BYTES, DRIVER_VALUES_LIMIT, default_parallelism
 from kernelframe.functions import kernel_math as km
 
 # Rows per NumPy chunk inside a batch, bounded so that chunk x width stays small.
 _CHUNK_VALUES = 4_000_000
-# Widths up to this are summed as separate columns; wider ones in long form.
-_WIDE_COLUMNS_LIMIT = 256
+# Per-task partials are added on the driver while all of them together hold at
+# most this many numbers; beyond it Spark adds them in a shuffle first.
+RAW_PARTIALS_LIMIT = 4_000_000
 
 
 # Executor side ---------------------------------------------------------------------------
@@ -130,9 +131,8 @@ def make_row_pass(bc, keep: list[str], outputs: list[tuple[str, str]], kind: str
                 elif kind == "features":
                     results.append(expand(p, X))
                 else:
-                    D = km.sq_distances(X, p["centers"])
-                    j = np.argmin(D, axis=1)
-                    results.append(np.column_stack([j, D[np.arange(len(j)), j]]))
+                    j, dmin = km.nearest_centres(X, p["centers"])
+                    results.append(np.column_stack([j, dmin]))
                 order.append(rows)
             idx = pa.array(np.concatenate(order))
             cols = [_col(batch, c).take(idx) for c in keep]
@@ -185,18 +185,22 @@ def _line_search(p, y, X, ex):
 
 
 def _kmeans(p, y, X, ex):
-    C = p["centers"]
-    k, d = C.shape
-    D = km.sq_distances(X, C)
-    j = np.argmin(D, axis=1)
-    dmin = D[np.arange(len(j)), j]
-    out = np.zeros((k, d + 2))
-    out[:, 0] = np.bincount(j, minlength=k)
-    out[:, 1] = np.bincount(j, weights=dmin, minlength=k)
-    onehot = np.zeros((len(j), k))
-    onehot[np.arange(len(j)), j] = 1.0
-    out[:, 2:] = onehot.T @ X
-    return np.arange(k), out
+    """Per run: count, cost and vector sum of the rows nearest to each centre.
+
+    ``p["runs"]`` maps a run number to its centres; keys are run * stride + j.
+    """
+    stride = p["stride"]
+    keys, blocks = [], []
+    for run, C in sorted(p["runs"].items()):
+        k, d = C.shape
+        j, dmin = km.nearest_centres(X, C)
+        out = np.zeros((k, d + 2))
+        out[:, 0] = np.bincount(j, minlength=k)
+        out[:, 1] = np.bincount(j, weights=dmin, minlength=k)
+        out[:, 2:] = km.cluster_sums(X, j, k)
+        keys.append(run * stride + np.arange(k))
+        blocks.append(out)
+    return np.concatenate(keys), np.vstack(blocks)
 
 
 def _hinge_gradient(p, y, X, ex):
@@ -312,28 +316,36 @@ def row_pass(frame: DataFrame, bc, keep: list[str], outputs: list[tuple[str, T.D
 
 
 def block_sums(frame: DataFrame, bc, kind: str, width: int, n_values: int,
-               extras: tuple[str, ...] = ()) -> dict[int, dict[int, np.ndarray]]:
+               extras: tuple[str, ...] = (), partitions: int | None = None) -> dict[int, dict[int, np.ndarray]]:
     """Run a block-sum pass and return {gid: {key: summed vector}} on the driver.
 
-    ``n_values`` is the caller's bound on the numbers returned; it is checked
-    against the driver limit before any work starts.
+    ``n_values`` is the caller's bound on the numbers one partial holds; it
+    is checked against the driver limit before any work starts.
+    ``partitions`` bounds the number of tasks (grouped frames hold the
+    default parallelism; twice that is assumed when it is not given).  When all
+    per-task partials together stay under the raw-collect limit they are
+    collected and added on the driver (one stage); otherwise Spark adds them
+    by (gid, key, position) in a shuffle, and the driver receives one sum.
     """
     if n_values > DRIVER_VALUES_LIMIT:
         raise ValueError(f"a pass would return {n_values} numbers to the driver "
                          f"(limit {DRIVER_VALUES_LIMIT}); split the groups into smaller waves")
     schema = "gid long, key int, vec array<double>"
-    partials = frame.select("gid", "y", "x", *extras).mapInArrow(
-        make_block_pass(bc, kind, width, extras), schema)
+    projected = frame.select("gid", "y", "x", *extras)
+    partials = projected.mapInArrow(make_block_pass(bc, kind, width, extras), schema)
     out: dict[int, dict[int, np.ndarray]] = {}
-    if width <= _WIDE_COLUMNS_LIMIT:
-        sums = (partials.select("gid", "key", *[F.col("vec").getItem(i).alias(f"c{i}") for i in range(width)])
-                .groupBy("gid", "key").agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(width)]))
-        for r in sums.collect():
-            out.setdefault(r["gid"], {})[r["key"]] = np.array([r[f"c{i}"] for i in range(width)], dtype=float)
-    else:
-        sums = (partials.select("gid", "key", F.posexplode("vec"))
-                .groupBy("gid", "key", "pos").agg(F.sum("col").alias("v")))
-        for r in sums.collect():
-            vec = out.setdefault(r["gid"], {}).setdefault(r["key"], np.zeros(width))
-            vec[r["pos"]] = r["v"]
+    if (partitions or 2 * default_parallelism(frame.sparkSession)) * n_values <= RAW_PARTIALS_LIMIT:
+        for r in partials.collect():
+            by_key = out.setdefault(r["gid"], {})
+            vec = np.asarray(r["vec"], dtype=float)
+            if r["key"] in by_key:
+                by_key[r["key"]] += vec
+            else:
+                by_key[r["key"]] = vec
+        return out
+    sums = (partials.select("gid", "key", F.posexplode("vec"))
+            .groupBy("gid", "key", "pos").agg(F.sum("col").alias("v")))
+    for r in sums.collect():
+        vec = out.setdefault(r["gid"], {}).setdefault(r["key"], np.zeros(width))
+        vec[r["pos"]] = r["v"]
     return out

@@ -25,22 +25,60 @@ def sq_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
 
     Both sides are first centred on the mean of C, which keeps the expansion
     ||x||^2 + ||c||^2 - 2 x.c accurate far from the origin; rounding below
-    zero is clamped.
+    zero is clamped.  The n x m result is built in place.
     """
     if C.shape[0] == 0:
         return np.zeros((X.shape[0], 0))
     mu = C.mean(axis=0)
     Xc = X - mu
     Cc = C - mu
-    d2 = np.einsum("ij,ij->i", Xc, Xc)[:, None] + np.einsum("ij,ij->i", Cc, Cc)[None, :]
-    d2 -= 2.0 * (Xc @ Cc.T)
+    d2 = Xc @ Cc.T
+    d2 *= -2.0
+    d2 += np.einsum("ij,ij->i", Xc, Xc)[:, None]
+    d2 += np.einsum("ij,ij->i", Cc, Cc)[None, :]
     np.maximum(d2, 0.0, out=d2)
     return d2
 
 
 def rbf(X: np.ndarray, C: np.ndarray, gamma: float) -> np.ndarray:
     """Gaussian kernel values exp(-gamma * ||x - c||^2), one row per row of X."""
-    return np.exp(-gamma * sq_distances(X, C))
+    K = sq_distances(X, C)
+    K *= -gamma
+    np.exp(K, out=K)
+    return K
+
+
+def nearest_centres(X: np.ndarray, C: np.ndarray):
+    """Index of the nearest centre (ties to the lower index) and its squared distance.
+
+    The argmin only needs ||c||^2 - 2 x.c; ||x||^2 is added back for the
+    distance of the winner alone.
+    """
+    mu = C.mean(axis=0)
+    Xc = X - mu
+    Cc = C - mu
+    S = Xc @ Cc.T
+    S *= -2.0
+    S += np.einsum("ij,ij->i", Cc, Cc)[None, :]
+    j = np.argmin(S, axis=1)
+    dmin = S[np.arange(len(j)), j] + np.einsum("ij,ij->i", Xc, Xc)
+    np.maximum(dmin, 0.0, out=dmin)
+    return j, dmin
+
+
+def cluster_sums(X: np.ndarray, j: np.ndarray, k: int) -> np.ndarray:
+    """Per-cluster vector sums of the rows of X assigned to clusters ``j``."""
+    n, d = X.shape
+    if d <= 32:
+        return np.stack([np.bincount(j, weights=X[:, c], minlength=k) for c in range(d)], axis=1) \
+            if n else np.zeros((k, d))
+    out = np.zeros((k, d))
+    if n:
+        order = np.argsort(j, kind="stable")
+        js = j[order]
+        starts = np.r_[0, np.flatnonzero(js[1:] != js[:-1]) + 1]
+        out[js[starts]] = np.add.reduceat(X[order], starts, axis=0)
+    return out
 
 
 def basis_regulariser(C: np.ndarray, gamma: float, ridge: float = BASIS_RIDGE) -> np.ndarray:
