@@ -33,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "kernelframe", **co
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "8g",
     }
     defaults.update(conf)
     for key, value in defaults.items():

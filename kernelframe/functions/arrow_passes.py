@@ -243,7 +243,11 @@ BLOCK_KERNELS = {
 
 
 def make_block_pass(bc, kind: str, width: int, extras: tuple[str, ...] = ()) -> Callable:
-    """A mapInArrow function emitting one partial sum per (group, key) per task."""
+    """A mapInArrow function emitting one partial sum per (group, key) per task.
+
+    Partials are sparse: only non-zero entries travel, as parallel index and
+    value arrays, so sums over sparse rows (LIBSVM data) stay small.
+    """
     kernel = BLOCK_KERNELS[kind]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,19 +269,24 @@ def make_block_pass(bc, kind: str, width: int, extras: tuple[str, ...] = ()) ->
                     acc[g] = [keys, M.astype(np.float64, copy=True)]
         if not acc:
             return
-        gid_out, key_out, vecs = [], [], []
+        gid_out, key_out, idx_lists, val_lists = [], [], [], []
         for g, (keys, M) in acc.items():
-            padded = np.zeros((M.shape[0], width))
-            padded[:, :M.shape[1]] = M
-            gid_out.append(np.full(len(keys), g, dtype=np.int64))
-            key_out.append(np.asarray(keys, dtype=np.int32))
-            vecs.append(padded)
-        V = np.vstack(vecs)
-        offsets = np.arange(V.shape[0] + 1, dtype=np.int32) * width
+            for key, row in zip(keys, M):
+                nz = np.flatnonzero(row)
+                gid_out.append(g)
+                key_out.append(int(key))
+                idx_lists.append(nz.astype(np.int32))
+                val_lists.append(row[nz])
+        lengths = np.array([len(v) for v in idx_lists], dtype=np.int64)
+        offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
+        np.cumsum(lengths, out=offsets[1:])
+        flat_idx = np.concatenate(idx_lists) if idx_lists else np.zeros(0, dtype=np.int32)
+        flat_val = np.concatenate(val_lists) if val_lists else np.zeros(0)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(gid_out)), pa.array(np.concatenate(key_out)),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(V.ravel()))],
-            names=["gid", "key", "vec"])
+            [pa.array(np.array(gid_out, dtype=np.int64)), pa.array(np.array(key_out, dtype=np.int32)),
+             pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat_idx)),
+             pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat_val))],
+            names=["gid", "key", "idx", "val"])
     return run
 
 
@@ -330,22 +339,30 @@ def block_sums(frame: DataFrame, bc, kind: str, width: int, n_values: int,
     if n_values > DRIVER_VALUES_LIMIT:
         raise ValueError(f"a pass would return {n_values} numbers to the driver "
                          f"(limit {DRIVER_VALUES_LIMIT}); split the groups into smaller waves")
-    schema = "gid long, key int, vec array<double>"
+    schema = "gid long, key int, idx array<int>, val array<double>"
     projected = frame.select("gid", "y", "x", *extras)
     partials = projected.mapInArrow(make_block_pass(bc, kind, width, extras), schema)
     out: dict[int, dict[int, np.ndarray]] = {}
+
+    def add(g: int, key: int, idx, val) -> None:
+        by_key = out.setdefault(g, {})
+        vec = by_key.get(key)
+        need = (max(idx) + 1) if idx else 0
+        if vec is None or len(vec) < need:
+            grown = np.zeros(max(need, width))
+            if vec is not None:
+                grown[:len(vec)] = vec
+            vec = grown
+            by_key[key] = vec
+        if idx:
+            np.add.at(vec, np.asarray(idx, dtype=np.int64), np.asarray(val, dtype=float))
+
     if (partitions or 2 * default_parallelism(frame.sparkSession)) * n_values <= RAW_PARTIALS_LIMIT:
         for r in partials.collect():
-            by_key = out.setdefault(r["gid"], {})
-            vec = np.asarray(r["vec"], dtype=float)
-            if r["key"] in by_key:
-                by_key[r["key"]] += vec
-            else:
-                by_key[r["key"]] = vec
+            add(r["gid"], r["key"], r["idx"], r["val"])
         return out
-    sums = (partials.select("gid", "key", F.posexplode("vec"))
-            .groupBy("gid", "key", "pos").agg(F.sum("col").alias("v")))
+    sums = (partials.select("gid", "key", F.explode(F.arrays_zip("idx", "val")).alias("e"))
+            .groupBy("gid", "key", F.col("e.idx").alias("pos")).agg(F.sum("e.val").alias("v")))
     for r in sums.collect():
-        vec = out.setdefault(r["gid"], {}).setdefault(r["key"], np.zeros(width))
-        vec[r["pos"]] = r["v"]
+        add(r["gid"], r["key"], [r["pos"]], [r["v"]])
     return out

@@ -47,26 +47,40 @@ def uniform(seed: int, *cols) -> Column:
     return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2 ** 53))
 
 
-def poisson_count(u: Column, mean: float) -> Column:
-    """Poisson(mean) draw from a uniform ``u`` by inverting the CDF.
+def poisson_thresholds(mean: float) -> list[float]:
+    """Cumulative Poisson(mean) probabilities P(X <= k) for k = 0, 1, ...
 
-    The CDF is tabulated until its tail is below 1e-16, so the draw is exact
-    to double precision; the CASE expression stays JVM-side.
+    Tabulated until the next term no longer changes the sum in double
+    precision, so draws are exact to rounding.
     """
-    if mean <= 0:
-        return F.lit(0)
     p = math.exp(-mean)
     cdf = p
+    out = [cdf]
     k = 0
-    expr = None
-    while 1.0 - cdf > 1e-16 and k < 10_000:
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
+    while k < 100_000:
         k += 1
         p *= mean / k
-        cdf += p
-    expr = F.when(u < F.lit(cdf), F.lit(k)) if expr is None else expr.when(u < F.lit(cdf), F.lit(k))
-    return expr.otherwise(F.lit(k + 1)).cast("int")
+        nxt = cdf + p
+        if nxt == cdf or (k > mean and p < 1e-18):
+            break
+        cdf = nxt
+        out.append(cdf)
+    return out
+
+
+def poisson_count(u: Column, mean: float) -> Column:
+    """Poisson(mean) draw from a uniform column ``u`` by inverting the CDF.
+
+    Pass ``u`` as a column reference: it is compared once per tabulated value.
+    """
+    if mean <= 0:
+        return F.lit(0)
+    cdf = poisson_thresholds(mean)
+    expr = None
+    for k, c in enumerate(cdf):
+        cond = u < F.lit(c)
+        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
+    return expr.otherwise(F.lit(len(cdf))).cast("int")
 
 
 def label_in_scheme(label: Column, scheme: Column) -> Column:
