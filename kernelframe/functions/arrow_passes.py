@@ -232,7 +232,22 @@ def _density(p, y, X, ex):
     return np.array([0]), km.rbf(X, p["candidates"], p["gamma"]).sum(axis=0)[None, :]
 
 
+def _logistic_newton(p, y, X, ex):
+    """Gradient and Hessian of the logistic loss at w, labels -1/+1 read as 0/1."""
+    t = (y > 0).astype(np.float64)
+    z = X @ p["w"]
+    prob = 1.0 / (1.0 + np.exp(-z))
+    d = X.shape[1]
+    block = np.zeros((d + 1, max(d + 1, 2)))
+    block[:d, :d] = (X * (prob * (1.0 - prob))[:, None]).T @ X
+    block[:d, d] = X.T @ (prob - t)
+    block[d, 0] = len(y)
+    block[d, 1] = float(np.sum(np.logaddexp(0.0, -np.where(t > 0, z, -z))))
+    return np.r_[np.arange(d), -1], block
+
+
 BLOCK_KERNELS = {
+    "logistic_newton": _logistic_newton,
     "normal_equations": _normal_equations,
     "line_search": _line_search,
     "kmeans": _kmeans,
