@@ -67,3 +67,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def default_parallelism(spark: SparkSession) -> int:
     """Partitions to spread row-wise numeric passes over."""
     return max(int(spark.sparkContext.defaultParallelism), 1)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -130,6 +130,11 @@ def make_row_pass(bc, keep: list[str], outputs: list[tuple[str, str]], kind: str
                     results.append(decision_values(p, X))
                 elif kind == "features":
                     results.append(expand(p, X))
+                elif kind == "append_kernel":
+                    prev = list_to_matrix(_col(batch, "kb"), rows) if p.get("has_prev") else np.zeros((len(rows), 0))
+                    new = km.rbf(X, p["centers"], p["gamma"]) if p.get("centers") is not None \
+                        else np.zeros((len(rows), 0))
+                    results.append(np.hstack([prev, new]))
                 else:
                     j, dmin = km.nearest_centres(X, p["centers"])
                     results.append(np.column_stack([j, dmin]))
@@ -139,7 +144,7 @@ def make_row_pass(bc, keep: list[str], outputs: list[tuple[str, str]], kind: str
             if kind == "score":
                 S = np.vstack(results)
                 cols += [pa.array(S[:, j]) for j in range(len(outputs))]
-            elif kind == "features":
+            elif kind in ("features", "append_kernel"):
                 lengths = np.concatenate([np.full(r.shape[0], r.shape[1]) for r in results])
                 offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
                 np.cumsum(lengths, out=offsets[1:])
@@ -228,6 +233,26 @@ def _greedy(p, y, X, ex):
     return np.array([0]), np.concatenate([first, resid])[None, :]
 
 
+def _greedy_cached(p, y, X, ex):
+    """Sparse greedy scores reusing each row's stored kernel values to the basis."""
+    kc = km.rbf(X, p["candidates"], p["gamma"])
+    first = np.sum(kc * kc, axis=0)
+    b = p["z"].shape[0]
+    if b == 0:
+        resid = first
+    else:
+        KB = ex["kb"][:, :b]
+        R = KB @ p["z"] - kc
+        resid = np.sum(R * R, axis=0)
+    return np.array([0]), np.concatenate([first, resid])[None, :]
+
+
+def _density_weighted(p, y, X, ex):
+    c = ex.get("copies")
+    w = np.ones(X.shape[0]) if c is None else c.astype(np.float64)
+    return np.array([0]), (w @ km.rbf(X, p["candidates"], p["gamma"]))[None, :]
+
+
 def _density(p, y, X, ex):
     return np.array([0]), km.rbf(X, p["candidates"], p["gamma"]).sum(axis=0)[None, :]
 
@@ -253,7 +278,9 @@ BLOCK_KERNELS = {
     "kmeans": _kmeans,
     "hinge_gradient": _hinge_gradient,
     "greedy": _greedy,
+    "greedy_cached": _greedy_cached,
     "density": _density,
+    "density_weighted": _density_weighted,
 }
 
 
@@ -274,10 +301,14 @@ def make_block_pass(bc, kind: str, width: int, extras: tuple[str, ...] = ()) ->
             gids = _col(batch, "gid").to_numpy(zero_copy_only=False)
             ys = _col(batch, "y").to_numpy(zero_copy_only=False).astype(np.float64)
             xs = _col(batch, "x")
-            ex_all = {c: _col(batch, c).to_numpy(zero_copy_only=False) for c in extras}
+            plain = {c: _col(batch, c) for c in extras}
             for g, rows in iter_groups(gids):
+                if g not in params:
+                    continue
                 X = list_to_matrix(xs, rows)
-                keys, M = kernel(params[g], ys[rows], X, {c: v[rows] for c, v in ex_all.items()})
+                ex = {c: (list_to_matrix(a, rows) if pa.types.is_list(a.type)
+                          else a.to_numpy(zero_copy_only=False)[rows]) for c, a in plain.items()}
+                keys, M = kernel(params[g], ys[rows], X, ex)
                 if g in acc:
                     acc[g][1] += M
                 else:
@@ -330,12 +361,12 @@ def broadcast_params(spark: SparkSession, params: dict, limit: int = BROADCAST_L
 
 
 def row_pass(frame: DataFrame, bc, keep: list[str], outputs: list[tuple[str, T.DataType]],
-             kind: str = "score") -> DataFrame:
-    """Apply a row pass: ``frame`` needs gid and x plus the ``keep`` columns."""
+             kind: str = "score", inputs: tuple[str, ...] = ()) -> DataFrame:
+    """Apply a row pass: ``frame`` needs gid and x plus the ``keep`` and ``inputs`` columns."""
     fields = [frame.schema[c] for c in keep]
     out_fields = [T.StructField(n, t, True) for n, t in outputs]
     schema = T.StructType(fields + out_fields)
-    needed = list(dict.fromkeys(["gid", "x"] + keep))
+    needed = list(dict.fromkeys(["gid", "x"] + keep + list(inputs)))
     return frame.select(*needed).mapInArrow(make_row_pass(bc, keep, outputs, kind), schema)
 
 

@@ -10,7 +10,7 @@ The result stays exact; only the work split depends on the quantiles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kernelframe.functions.columns import normalized_split
@@ -68,25 +68,29 @@ def score_quantiles(clean: DataFrame, keys: list[str], probs: list[float],
         F.percentile_approx("score", [float(p) for p in probs], accuracy).alias("bounds"))
 
 
-def _bucketed_counts(clean: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """Distinct scores per group with their positives, negatives and quantile bucket."""
-    per_score = (clean.groupBy(*keys, "score")
-                 .agg(F.count_if(F.col("positive")).alias("p"), F.count_if(~F.col("positive")).alias("n")))
+def per_score_counts(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Positives ``p`` and negatives ``n`` per group and distinct score."""
+    return (clean.groupBy(*keys, "score")
+            .agg(F.count_if(F.col("positive")).alias("p"), F.count_if(~F.col("positive")).alias("n")))
+
+
+def _bucketed(per_score: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Attach a quantile bucket of the distinct scores to each (group, score) row."""
     if buckets <= 1:
         return per_score.withColumn("bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = score_quantiles(clean, keys, probs)
+    bounds = score_quantiles(per_score, keys, probs)
     return (per_score.join(bounds, keys)
             .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("score"))))
             .drop("bounds"))
 
 
-def cumulative_counts(clean: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
-    """Per group and distinct score: p, n, and positives/negatives scored strictly higher.
+def cumulative_from_counts(per_score: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
+    """From (keys, score, p, n): positives and negatives scored strictly higher, and class totals.
 
     Columns: keys, score, p, n, p_above, n_above, n_pos, n_neg.
     """
-    counts = _bucketed_counts(clean, keys, buckets)
+    counts = _bucketed(per_score, keys, buckets)
     totals = counts.groupBy(*keys, "bucket").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))
     higher = Window.partitionBy(*keys).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     group = Window.partitionBy(*keys)
@@ -104,13 +108,14 @@ def cumulative_counts(clean: DataFrame, keys: list[str], buckets: int = ROC_BUCK
             .select(*keys, "score", "p", "n", "p_above", "n_above", "n_pos", "n_neg"))
 
 
-def _auc_expr(p_above: Column, p: Column, n: Column, n_pos: Column, n_neg: Column) -> Column:
-    return F.sum(n * (p_above + p / 2.0)) / (F.first(n_pos) * F.first(n_neg))
+def cumulative_counts(clean: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
+    """Per group and distinct score: p, n, and positives/negatives scored strictly higher."""
+    return cumulative_from_counts(per_score_counts(clean, keys), keys, buckets)
 
 
-def roc_auc(clean: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
-    """Exact AUC per group with tied scores counted half; null for a one-class group."""
-    cc = cumulative_counts(clean, keys, buckets)
+def auc_from_counts(per_score: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
+    """Exact AUC per group from per-score counts; null for a one-class group."""
+    cc = cumulative_from_counts(per_score, keys, buckets)
     return (cc.groupBy(*keys)
             .agg(F.first("n_pos").cast("long").alias("n_pos"), F.first("n_neg").cast("long").alias("n_neg"),
                  F.sum(F.col("n") * (F.col("p_above") + F.col("p") / 2.0)).alias("num"))
@@ -119,6 +124,11 @@ def roc_auc(clean: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> Da
             .drop("num"))
 
 
+def roc_auc(clean: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
+    """Exact AUC per group with tied scores counted half; null for a one-class group."""
+    return auc_from_counts(per_score_counts(clean, keys), keys, buckets)
+
+
 def roc_curve(clean: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
     """One point per distinct score: rates of positives and negatives scored at or above it."""
     cc = cumulative_counts(clean, keys, buckets)

@@ -20,11 +20,13 @@ from kernelframe.config import default_parallelism
 
 
 def grouped_frame(rows: DataFrame, gid: str, y: str = "label", x: str = "features",
-                  rid: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Project rows to ``gid, y, x[, rid]`` and spread them evenly over partitions."""
+                  rid: str | None = None, partitions: int | None = None,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
+    """Project rows to ``gid, y, x[, rid]`` (plus ``extra``) and spread them evenly over partitions."""
     cols = [F.col(gid).cast("long").alias("gid"), F.col(y).cast("double").alias("y"), F.col(x).alias("x")]
     if rid is not None:
         cols.append(F.col(rid).cast("long").alias("rid"))
+    cols.extend(F.col(c) for c in extra)
     n = partitions or default_parallelism(rows.sparkSession)
     return rows.select(*cols).repartition(n)
 
