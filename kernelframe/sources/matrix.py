@@ -209,3 +209,77 @@ def matrix_fold_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "matrix_folds")
     return run_matrix_fold_ingest(read_table(spark, data_dir, "fold_masks"), _rows(spark, data_dir),
                                   read_table(spark, data_dir, "datasets"), out_dir)
+
+
+# Plain SQL statements of the same results over the raw tables (views named
+# after the tables); the tests compare the jobs above with them.
+
+VALIDATE_MATRIX_ROWS_SQL = """
+SELECT r.row_id, r.dataset_id, r.block,
+       CASE WHEN v.reason IS NULL THEN
+            CASE WHEN d.label_scheme = 'zero_one' THEN (CASE WHEN r.label = 1 THEN 1.0 ELSE -1.0 END)
+                 ELSE r.label END END AS y,
+       v.reason
+FROM matrix_rows r LEFT JOIN datasets d ON r.dataset_id = d.dataset_id,
+LATERAL (SELECT CASE
+    WHEN r.label IS NULL THEN 'null_label'
+    WHEN NOT coalesce((d.label_scheme = 'signed' AND r.label IN (-1, 1))
+                      OR (d.label_scheme = 'zero_one' AND r.label IN (0, 1)), false) THEN 'bad_label'
+    WHEN r.features IS NULL THEN 'null_features'
+    WHEN d.n_features IS NULL OR len(r.features) <> d.n_features THEN 'wrong_width'
+    WHEN len(list_filter(r.features, lambda v: isnan(v) OR isinf(v))) > 0 THEN 'non_finite'
+    END AS reason) v
+"""
+
+DATASET_PROFILE_SQL = """
+SELECT dataset_id, block, count(*) AS n_rows,
+       count(*) FILTER (WHERE label IS NULL) AS n_null_label,
+       count(*) FILTER (WHERE features IS NULL) AS n_null_features,
+       CAST(min(len(features)) AS INTEGER) AS min_width,
+       CAST(max(len(features)) AS INTEGER) AS max_width,
+       count(*) FILTER (WHERE features IS NOT NULL
+                        AND len(list_filter(features, lambda v: isnan(v) OR isinf(v))) > 0) AS n_non_finite,
+       coalesce(list_sort(list_distinct(list(label) FILTER (WHERE label IS NOT NULL))), []::DOUBLE[])
+         AS label_values
+FROM matrix_rows GROUP BY dataset_id, block
+"""
+
+FOLD_SPLIT_SQL = """
+WITH m AS (SELECT DISTINCT row_id, fold, in_train, in_val FROM fold_masks),
+d AS (SELECT dataset_id, n_folds FROM datasets WHERE n_folds IS NOT NULL),
+pool AS (SELECT r.dataset_id, m.fold, m.row_id,
+                CASE WHEN m.in_train = 1 AND m.in_val = 0 THEN 'train'
+                     WHEN m.in_val = 1 AND m.in_train = 0 THEN 'val' END AS split
+         FROM m JOIN matrix_rows r ON m.row_id = r.row_id AND r.block = 'tr'
+         JOIN d ON r.dataset_id = d.dataset_id
+         WHERE m.fold >= 0 AND m.fold < d.n_folds),
+test AS (SELECT r.dataset_id, CAST(f.fold AS INTEGER) AS fold, r.row_id, 'test' AS split
+         FROM matrix_rows r JOIN d ON r.dataset_id = d.dataset_id,
+              range(d.n_folds) f(fold)
+         WHERE r.block = 'tst')
+SELECT dataset_id, fold, row_id, split FROM pool WHERE split IS NOT NULL
+UNION ALL SELECT dataset_id, fold, row_id, split FROM test
+"""
+
+LABELS_TO_SIGNED_SQL = """
+WITH t AS (SELECT dataset_id, list_sort(list_distinct(list(label))) AS v
+           FROM matrix_rows WHERE block = 'tr' AND label IS NOT NULL GROUP BY dataset_id),
+e AS (SELECT dataset_id,
+             CASE WHEN list_bool_and(list_transform(v, lambda x: x IN (0, 1))) AND list_contains(v, 0) THEN 'zero_one'
+                  WHEN list_bool_and(list_transform(v, lambda x: x IN (-1, 1))) THEN 'signed' END AS enc
+      FROM t)
+SELECT r.row_id, r.dataset_id, CASE WHEN e.enc = 'zero_one' THEN 2 * r.label - 1 ELSE r.label END AS label
+FROM matrix_rows r JOIN e ON r.dataset_id = e.dataset_id WHERE e.enc IS NOT NULL
+"""
+
+LABELS_TO_BINARY_SQL = """
+WITH t AS (SELECT dataset_id, list_sort(list_distinct(list(label))) AS v
+           FROM matrix_rows WHERE block = 'tr' AND label IS NOT NULL GROUP BY dataset_id),
+e AS (SELECT dataset_id,
+             CASE WHEN list_bool_and(list_transform(v, lambda x: x IN (0, 1))) AND list_contains(v, 0) THEN 'keep'
+                  WHEN list_bool_and(list_transform(v, lambda x: x IN (-1, 1))) AND list_contains(v, -1) THEN 'map'
+                  WHEN list_bool_and(list_transform(v, lambda x: x IN (-1, 1))) THEN 'keep' END AS act
+      FROM t)
+SELECT r.row_id, r.dataset_id, CASE WHEN e.act = 'map' THEN (r.label + 1) / 2 ELSE r.label END AS label
+FROM matrix_rows r JOIN e ON r.dataset_id = e.dataset_id WHERE e.act IS NOT NULL
+"""
