@@ -64,6 +64,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/kernelframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, used where a stage is CPU-bound."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Partitions to spread row-wise numeric passes over."""
     return max(int(spark.sparkContext.defaultParallelism), 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelframe.config import new_work_dir
+from kernelframe.config import new_work_dir, shuffle_partitions
 from kernelframe.functions.columns import (
     MULTICLASS,
     NUMBER_PATTERN,
@@ -27,6 +27,7 @@ EXAMPLE_COLUMNS = ["line_id", "dataset_id", "split", "line_no", "label", "featur
 def _csv_fields(lines: DataFrame) -> DataFrame:
     """Distinct non-empty, non-header lines with their trimmed fields."""
     return (lines.select("line_id", "dataset_id", "file_name", "line_no", "text")
+            .repartition(shuffle_partitions(lines.sparkSession), "line_id")
             .dropDuplicates(["line_id"])
             .withColumn("clean", trim_all(F.col("text")))
             .where(F.col("clean") != "")

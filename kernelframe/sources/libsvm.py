@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelframe.config import new_work_dir
+from kernelframe.config import new_work_dir, shuffle_partitions
 from kernelframe.functions.columns import (
     NUMBER_OR_SPECIAL_PATTERN,
     NUMBER_PATTERN,
@@ -24,7 +24,10 @@ from kernelframe.functions.columns import (
 from kernelframe.functions.vectors import densify_udf
 from kernelframe.sources.tables import read_table
 
-ENTRY_PATTERN = r"^[+-]?[0-9]+:" + NUMBER_OR_SPECIAL_PATTERN + r"$"
+# One index:value token; atomic groups keep a failed match from backtracking
+# into earlier tokens, so validating a line costs time linear in its length.
+ENTRY_PATTERN = r"(?>[+-]?[0-9]+:" + NUMBER_OR_SPECIAL_PATTERN + r")"
+ENTRIES_PATTERN = r"^(?:" + ENTRY_PATTERN + r"(?:[ \t]+" + ENTRY_PATTERN + r")*)?$"
 
 EXAMPLE_COLUMNS = ["line_id", "dataset_id", "split", "line_no", "label", "indices",
                    "entry_values", "loaded_at"]
@@ -36,14 +39,6 @@ def clean_line(text: Column) -> Column:
     return F.regexp_replace(no_comment, r"^[ \t\r]+|[ \t\r]+$", "")
 
 
-def _special_or_number(s: Column) -> Column:
-    low = F.lower(F.regexp_replace(s, r"^\+", ""))
-    return (F.when(low.isin("nan", "-nan"), F.lit(float("nan")))
-            .when(low.isin("inf", "infinity"), F.lit(float("inf")))
-            .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
-            .otherwise(s.try_cast("double")))
-
-
 def parse_libsvm_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """Parse and validate every distinct (line_id, loaded_at) version of a line.
 
@@ -51,7 +46,11 @@ def parse_libsvm_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     indices, entry_values and error.  Error rows have null label and entries.
     """
     ds = datasets.select("dataset_id", "n_features", "label_scheme")
+    # Parsing is CPU-bound: the de-duplicating shuffle keeps the session's full
+    # shuffle parallelism (an explicit count is not coalesced away), and the
+    # de-duplication itself reuses that partitioning.
     base = (lines.select("line_id", "loaded_at", "dataset_id", "file_name", "line_no", "text")
+            .repartition(shuffle_partitions(lines.sparkSession), "line_id", "loaded_at")
             .dropDuplicates(["line_id", "loaded_at"])
             .withColumn("clean", clean_line(F.col("text")))
             .where(F.col("clean") != "")
@@ -61,19 +60,22 @@ def parse_libsvm_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     label_tok = F.col("tokens").getItem(0)
     label_val = label_tok.try_cast("double")
     label_ok = label_tok.rlike("^" + NUMBER_PATTERN + "$") & label_in_scheme(label_val, F.col("label_scheme"))
-    entries = F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(0)))
+    rest = F.regexp_replace(F.col("clean"), r"^[^ \t]+[ \t]*", "")
 
+    # Indices and values come from whole-line extracts; they are only used when
+    # every token has the index:value form.  A value that passed the pattern
+    # but does not cast is a signed nan.
     parsed = (base
-              .withColumn("entries", entries)
+              .withColumn("rest", rest)
               .withColumn("label_val", label_val)
               .withColumn("label_ok", F.coalesce(label_ok, F.lit(False)))
-              .withColumn("tokens_ok", F.forall("entries", lambda e: e.rlike(ENTRY_PATTERN)))
+              .withColumn("tokens_ok", F.col("rest").rlike(ENTRIES_PATTERN))
               .withColumn("idx", F.transform(
-                  "entries",
-                  lambda e: F.coalesce(F.substring_index(e, ":", 1).try_cast("bigint"),
-                                       F.lit(2 ** 62))))
+                  F.regexp_extract_all(F.col("rest"), F.lit(r"(?:^|[ \t])([+-]?[0-9]+):"), F.lit(1)),
+                  lambda e: F.coalesce(e.try_cast("bigint"), F.lit(2 ** 62))))
               .withColumn("vals", F.transform(
-                  "entries", lambda e: _special_or_number(F.substring_index(e, ":", -1)))))
+                  F.regexp_extract_all(F.col("rest"), F.lit(r":([^ \t]+)"), F.lit(1)),
+                  lambda e: F.coalesce(e.try_cast("double"), F.lit(float("nan"))))))
 
     width = F.coalesce(F.col("n_features").cast("bigint"), F.lit(2 ** 62))
 
@@ -87,7 +89,7 @@ def parse_libsvm_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
                 .when(F.isnan(val) | (F.abs(val) == F.lit(float("inf"))), F.lit("non_finite")))
 
     first_entry_error = F.try_element_at(
-        F.filter(F.transform("entries", entry_error), lambda e: e.isNotNull()), F.lit(1))
+        F.filter(F.transform("idx", entry_error), lambda e: e.isNotNull()), F.lit(1))
     error = (F.when(~F.col("label_ok"), F.lit("bad_label"))
              .when(~F.col("tokens_ok"), F.lit("bad_token"))
              .otherwise(first_entry_error))
