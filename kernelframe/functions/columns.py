@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional decimal
 # point, optional exponent.
 NUMBER_PATTERN = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
-# The same, or nan / inf / infinity in any case.
-NUMBER_OR_SPECIAL_PATTERN = r"(" + NUMBER_PATTERN + r"|[+-]?([nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?))"
+# The same, or nan / inf in any case.
+NUMBER_OR_SPECIAL_PATTERN = r"(" + NUMBER_PATTERN + r"|[+-]?([nN][aA][nN]|[iI][nN][fF]))"
 
 SIGNED = "signed"
 ZERO_ONE = "zero_one"

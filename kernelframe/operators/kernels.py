@@ -61,11 +61,25 @@ def model_example_pairs(examples: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _width_ok(params: dict, widths: dict[int, int] | None) -> dict:
+    """Keep models whose centres and linear weights match their dataset's width.
+
+    Models that fail are the ones validate_models reports; scoring skips them
+    instead of failing the whole job.
+    """
     if widths is None:
         return params
-    return {g: p for g, p in params.items()
-            if p.get("centers") is None or p["centers"].shape[0] == 0
-            or p["centers"].shape[1] == widths.get(p["dataset_id"], p["centers"].shape[1])}
+
+    def fits(p: dict) -> bool:
+        d = widths.get(p["dataset_id"])
+        if d is None:
+            return True
+        C = p.get("centers")
+        if C is not None and C.shape[0] > 0 and C.shape[1] != d:
+            return False
+        lin = p.get("linear")
+        return lin is None or len(lin) == d
+
+    return {g: p for g, p in params.items() if fits(p)}
 
 
 def kernel_rows(examples: DataFrame, models: DataFrame, centers: DataFrame, kinds: tuple[str, ...] | None,
