@@ -46,18 +46,28 @@ def _col(batch: pa.RecordBatch, name: str):
     return arr.combine_chunks() if isinstance(arr, pa.ChunkedArray) else arr
 
 
+class ListColumn:
+    """A list<double> Arrow column decoded once: flat values and row offsets."""
+
+    def __init__(self, arr: pa.Array):
+        self.lengths = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.flat = pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        self.starts = np.zeros(len(self.lengths) + 1, dtype=np.int64)
+        np.cumsum(self.lengths, out=self.starts[1:])
+
+    def rows(self, rows: np.ndarray) -> np.ndarray:
+        """The given rows as a dense (len(rows) x d) matrix; all must share one length."""
+        if len(rows) == 0:
+            return np.zeros((0, 0))
+        d = int(self.lengths[rows[0]])
+        if np.any(self.lengths[rows] != d):
+            raise ValueError("vectors of one group differ in length")
+        return self.flat[self.starts[rows][:, None] + np.arange(d)[None, :]]
+
+
 def list_to_matrix(arr: pa.Array, rows: np.ndarray) -> np.ndarray:
     """Rows of a list<double> Arrow column as a dense (len(rows) x d) matrix."""
-    lengths = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    if len(rows) == 0:
-        return np.zeros((0, 0))
-    d = int(lengths[rows[0]])
-    if np.any(lengths[rows] != d):
-        raise ValueError("vectors of one group differ in length")
-    flat = pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    starts = np.zeros(len(lengths) + 1, dtype=np.int64)
-    np.cumsum(lengths, out=starts[1:])
-    return flat[starts[rows][:, None] + np.arange(d)[None, :]]
+    return ListColumn(arr).rows(rows)
 
 
 def iter_groups(gids: np.ndarray):
@@ -121,17 +131,18 @@ def make_row_pass(bc, keep: list[str], outputs: list[tuple[str, str]], kind: str
             if batch.num_rows == 0:
                 continue
             gids = _col(batch, "gid").to_numpy(zero_copy_only=False)
-            xs = _col(batch, "x")
+            xs = ListColumn(_col(batch, "x"))
+            prev_kb = ListColumn(_col(batch, "kb")) if kind == "append_kernel" else None
             order, results = [], []
             for g, rows in iter_groups(gids):
-                X = list_to_matrix(xs, rows)
+                X = xs.rows(rows)
                 p = params[g]
                 if kind == "score":
                     results.append(decision_values(p, X))
                 elif kind == "features":
                     results.append(expand(p, X))
                 elif kind == "append_kernel":
-                    prev = list_to_matrix(_col(batch, "kb"), rows) if p.get("has_prev") else np.zeros((len(rows), 0))
+                    prev = prev_kb.rows(rows) if p.get("has_prev") else np.zeros((len(rows), 0))
                     new = km.rbf(X, p["centers"], p["gamma"]) if p.get("centers") is not None \
                         else np.zeros((len(rows), 0))
                     results.append(np.hstack([prev, new]))
@@ -300,14 +311,16 @@ def make_block_pass(bc, kind: str, width: int, extras: tuple[str, ...] = ()) ->
                 continue
             gids = _col(batch, "gid").to_numpy(zero_copy_only=False)
             ys = _col(batch, "y").to_numpy(zero_copy_only=False).astype(np.float64)
-            xs = _col(batch, "x")
-            plain = {c: _col(batch, c) for c in extras}
+            xs = ListColumn(_col(batch, "x"))
+            plain = {}
+            for c in extras:
+                a = _col(batch, c)
+                plain[c] = ListColumn(a) if pa.types.is_list(a.type) else a.to_numpy(zero_copy_only=False)
             for g, rows in iter_groups(gids):
                 if g not in params:
                     continue
-                X = list_to_matrix(xs, rows)
-                ex = {c: (list_to_matrix(a, rows) if pa.types.is_list(a.type)
-                          else a.to_numpy(zero_copy_only=False)[rows]) for c, a in plain.items()}
+                X = xs.rows(rows)
+                ex = {c: (a.rows(rows) if isinstance(a, ListColumn) else a[rows]) for c, a in plain.items()}
                 keys, M = kernel(params[g], ys[rows], X, ex)
                 if g in acc:
                     acc[g][1] += M
