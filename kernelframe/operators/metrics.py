@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from kernelframe.functions.columns import normalized_split
 
-# Quantile buckets used to split exact ROC work inside a group.
-ROC_BUCKETS = 100
+# Quantile buckets used to split exact ROC work inside a group (a power of two).
+ROC_BUCKETS = 128
 # Relative rank accuracy asked of percentile_approx.
 QUANTILE_ACCURACY = 10000
 
@@ -74,15 +74,31 @@ def per_score_counts(clean: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.count_if(F.col("positive")).alias("p"), F.count_if(~F.col("positive")).alias("n")))
 
 
+def with_bucket(df: DataFrame, n_bounds: int) -> DataFrame:
+    """Add ``bucket``: the number of entries of the sorted ``bounds`` array below ``score``.
+
+    A binary search of plain comparisons, one column step per bit, so it stays
+    in generated code instead of a per-row lambda over every bound.
+    """
+    step = 1
+    while step * 2 <= n_bounds:
+        step *= 2
+    out = df.withColumn("bucket", F.lit(0))
+    while step >= 1:
+        probe = F.col("bucket") + F.lit(step)
+        below = (probe <= F.lit(n_bounds)) & (F.try_element_at(F.col("bounds"), probe) < F.col("score"))
+        out = out.withColumn("bucket", F.when(below, probe).otherwise(F.col("bucket")))
+        step //= 2
+    return out.drop("bounds")
+
+
 def _bucketed(per_score: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     """Attach a quantile bucket of the distinct scores to each (group, score) row."""
     if buckets <= 1:
         return per_score.withColumn("bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = score_quantiles(per_score, keys, probs)
-    return (per_score.join(bounds, keys)
-            .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("score"))))
-            .drop("bounds"))
+    return with_bucket(per_score.join(bounds, keys), len(probs))
 
 
 def cumulative_from_counts(per_score: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
@@ -157,7 +173,7 @@ def hard_prediction_auc(clean: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, tpr.alias("tpr"), tnr.alias("tnr"), ((tpr + tnr) / 2.0).alias("auc_hard"))
 
 
-def approx_roc_auc(clean: DataFrame, keys: list[str], buckets: int = 2000) -> DataFrame:
+def approx_roc_auc(clean: DataFrame, keys: list[str], buckets: int = 2048) -> DataFrame:
     """AUC from quantile-binned scores: pairs in one bin count half.
 
     The error is at most half the share of positive-negative pairs that share
@@ -166,8 +182,7 @@ def approx_roc_auc(clean: DataFrame, keys: list[str], buckets: int = 2000) -> Da
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = score_quantiles(clean, keys, probs, accuracy=max(QUANTILE_ACCURACY, 10 * buckets))
-    binned = (clean.join(bounds, keys)
-              .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("score"))))
+    binned = (with_bucket(clean.join(bounds, keys), len(probs))
               .groupBy(*keys, "bucket")
               .agg(F.count_if(F.col("positive")).alias("p"), F.count_if(~F.col("positive")).alias("n")))
     higher = Window.partitionBy(*keys).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
