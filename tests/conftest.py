@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 from kernelframe.config import build_session
 
@@ -21,11 +22,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
+    if SparkConf().get("spark.checkpoint.dir") is None:
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="kernelframe-tests-")
     session = build_session("local[8]", "kernelframe-tests", **conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="kernelframe-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
