@@ -55,7 +55,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     lines = F.split(text, "\n")
     stays = F.filter(lines, lambda line: (F.length(line) < min_chars)
                      | ~F.array_contains("_drops", _digest(line_key(line))))
-    joined = docs.join(drops, F.col(id_col) == F.col("_id"), "left").withColumn(
+    # The lists of dropped lines grow with the corpus, so they are never broadcast.
+    joined = docs.join(drops.hint("merge"), F.col(id_col) == F.col("_id"), "left").withColumn(
         "_kept", F.when(F.col("_drops").isNotNull(), stays))
     columns = [F.coalesce(F.array_join("_kept", "\n"), text).alias(c) if c == text_col else F.col(c)
                for c in docs.columns]
