@@ -48,7 +48,7 @@ def text_codes(text: bytes | None) -> list[int]:
     return [*map(crc32, distinct), *map(crc32, shape)]
 
 
-def train_text_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, epochs: int = 3) -> dict[int, float]:
+def train_text_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, epochs: int = 4) -> dict[int, float]:
     """Log-odds weights of word and shape codes for documents that are good and not toxic.
 
     Fitted on a repeatable sample of about ``sample`` labelled rows.  Labels
@@ -72,10 +72,17 @@ def train_text_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, e
         return {}
     column = table["codes"].combine_chunks()
     values, ends = column.values.to_numpy(), column.offsets.to_numpy()
-    codes, index = np.unique(values[ends[0]:ends[-1]], return_inverse=True)
-    rows = [np.append(index[a:b], len(codes)) for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0])]
-    model = FtrlSoftmax(len(codes) + 1, 2, alpha=0.2, l1=1.0)
-    weights = model.fit([(row, np.ones(len(row))) for row in rows], table["good"].to_numpy(), epochs)
+    # A code that only one sampled document has says nothing about others.
+    codes, seen = np.unique(values[ends[0]:ends[-1]], return_counts=True)
+    codes = codes[seen > 1]
+    ones, rows = np.ones(len(codes) + 1), []
+    for a, b in zip(ends, ends[1:]):
+        own = np.unique(values[a:b])
+        at = np.searchsorted(codes, own)
+        row = np.append(at[np.append(codes, -1)[at] == own], len(codes))
+        rows.append((row, ones[:len(row)]))
+    model = FtrlSoftmax(len(codes) + 1, 2, alpha=1.0, l1=4.0)
+    weights = model.fit(rows, table["good"].to_numpy(), epochs)
     odds = weights[:, 1] - weights[:, 0]
     kept = np.flatnonzero(odds)
     return {int(code): float(odds[i]) for i, code in zip(kept, np.append(codes, -1)[kept])}
