@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kernelframe.config import new_work_dir
 from kernelframe.functions.columns import normalized_split
 
 # Quantile buckets used to split exact ROC work inside a group (a power of two).
 ROC_BUCKETS = 128
 # Relative rank accuracy asked of percentile_approx.
 QUANTILE_ACCURACY = 10000
+# Bucket bounds of all groups up to this size travel to every task.
+BOUNDS_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def clean_scored_rows(scored: DataFrame, models: DataFrame) -> DataFrame:
@@ -97,7 +100,15 @@ def _bucketed(per_score: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     if buckets <= 1:
         return per_score.withColumn("bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
+    # The bounds are approximate and may differ when computed again, so they
+    # are stored once: every later branch must put a score in the same bucket.
+    spark = per_score.sparkSession
+    path = new_work_dir(spark, "score_bounds")
     bounds = score_quantiles(per_score, keys, probs)
+    bounds.write.parquet(path)
+    bounds = spark.read.schema(bounds.schema).parquet(path)
+    if bounds.count() * len(probs) * 8 <= BOUNDS_LIMIT_BYTES:
+        bounds = F.broadcast(bounds)
     return with_bucket(per_score.join(bounds, keys), len(probs))
 
 

@@ -1,44 +1,30 @@
-"""Keyed upserts into a bucketed Parquet table: the latest version of each key wins.
+"""Keyed upserts into a versioned Parquet table: the latest version of each key wins.
 
-The table is partitioned by a hash bucket of its key.  Merging a batch reads
-only the buckets the batch touches, keeps per key the row with the greatest
-ordering column, checkpoints the result (the merge reads the files it is
-about to replace) and overwrites just those buckets.  Merging the same batch
-twice, or batches in any order, gives the same table.
+A merge only writes its own batch, in a folder named for it, so its cost
+doesn't depend on the table's size and a replayed batch replaces itself.
+Readers take each key's row with the greatest ordering column, which makes
+the result independent of the order and the boundaries of the batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kernelframe.config import path_exists
 
-BUCKETS = 16
 
+def merge_batch(batch: DataFrame, table: str, batch_id) -> None:
+    """Add one batch of row versions to a table; merging it again changes nothing."""
+    batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-def bucket_of(keys: list[str], buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
-
-def merge_latest(batch: DataFrame, table: str, keys: list[str], order: str, buckets: int = BUCKETS) -> None:
-    """Upsert ``batch`` into the table at ``table`` by ``keys``, greatest ``order`` winning."""
-    spark = batch.sparkSession
-    cols = [c for c in batch.columns if c != "bucket"]
-    new = batch.select(*cols).withColumn("bucket", bucket_of(keys, buckets))
-    merged = new
-    if path_exists(spark, table):
-        current = (spark.read.parquet(table).join(new.select("bucket").distinct(), "bucket", "left_semi")
-                   .select(*cols, "bucket"))
-        merged = current.unionByName(new)
-    others = [c for c in cols if c not in keys] + ["bucket"]
-    merged = (merged.groupBy(*keys)
-              .agg(F.max_by(F.struct(*others), F.col(order)).alias("v"))
-              .select(*keys, "v.*")
-              .checkpoint(eager=True))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
-
-
-def read_merged(spark: SparkSession, table: str, cols: list[str]) -> DataFrame:
-    return spark.read.parquet(table).select(*cols)
+def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], order: str) -> DataFrame:
+    """The row of each key with the greatest ``order``; no rows if nothing was merged yet."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    others = [c for c in schema.names if c not in keys]
+    return (spark.read.schema(schema).parquet(table).groupBy(*keys)
+            .agg(F.max_by(F.struct(*others), F.col(order)).alias("v"))
+            .select(*keys, "v.*").select(*schema.names))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from kernelframe.config import new_work_dir, path_exists
 from kernelframe.operators.models import distinct_centers
 from kernelframe.operators.scoring import score_examples
-from kernelframe.operators.upsert import merge_latest
+from kernelframe.operators.upsert import merge_batch, read_latest
 from kernelframe.sources import csv as csv_source
 from kernelframe.sources import libsvm as libsvm_source
-from kernelframe.sources.tables import read_table
+from kernelframe.sources.tables import read_table, write_partitioned
 
 KERNEL_KINDS = ("irwls", "kernel_sgd", "hybrid_sgd")
 NEEDS_LINEAR = ("hybrid_sgd", "linear_svm", "logistic")
@@ -75,9 +75,8 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
               for r in datasets.where(F.col("n_features").isNotNull()).collect()}
     scored = score_examples(dense, read_table(spark, data_dir, "models"),
                             read_table(spark, data_dir, "model_centers"), "all", widths)
-    (scored.select("model_id", F.col("example_id").alias("line_id"), "split", "label", "score")
-     .write.mode("overwrite").partitionBy("model_id").parquet(f"{out_dir}/scores"))
-    return spark.read.parquet(f"{out_dir}/scores").select("model_id", "line_id", "split", "label", "score")
+    scored = scored.select("model_id", F.col("example_id").alias("line_id"), "split", "label", "score")
+    return write_partitioned(scored, f"{out_dir}/scores", "model_id")
 
 
 def apply_daily_batches(lines: DataFrame, datasets: DataFrame, out_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def apply_daily_batches(lines: DataFrame, datasets: DataFrame, out_dir: str) ->
 
     For each day not yet in the applied-batch log: the day's lines are
     parsed, their good versions are upserted by line_id (latest loaded_at
-    wins, only the touched hash buckets of the table are rewritten), error
+    wins, and a merge writes the day's own rows only), error
     versions go to that day's quarantine folder, and the day is appended to
     the log.  A rerun skips logged days;
     a day interrupted before its log entry is applied again with the same
@@ -100,22 +99,19 @@ def apply_daily_batches(lines: DataFrame, datasets: DataFrame, out_dir: str) ->
     done = set()
     if path_exists(spark, log):
         done = {r["day"] for r in spark.read.parquet(log).collect()}
-    cols = libsvm_source.EXAMPLE_COLUMNS
     for d in days:
         if d in done:
             continue
         start = F.lit(d).cast("timestamp")
         in_day = (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 DAY"))
         parsed = libsvm_source.parse_libsvm_lines(lines.where(in_day), datasets).persist()
-        merge_latest(libsvm_source.libsvm_examples(parsed, datasets), table, ["line_id"], "loaded_at")
+        merge_batch(libsvm_source.libsvm_examples(parsed, datasets), table, d.isoformat())
         (libsvm_source.libsvm_quarantine(parsed).write.mode("overwrite")
          .parquet(f"{out_dir}/quarantine/day={d.isoformat()}"))
         spark.createDataFrame([(d,)], "day date").write.mode("append").parquet(log)
         parsed.unpersist()
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], libsvm_source.libsvm_examples(
-            libsvm_source.parse_libsvm_lines(lines.limit(0), datasets), datasets).schema)
-    return spark.read.parquet(table).select(*cols)
+    schema = libsvm_source.libsvm_examples(libsvm_source.parse_libsvm_lines(lines, datasets), datasets).schema
+    return read_latest(spark, table, schema, ["line_id"], "loaded_at")
 
 
 def example_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from kernelframe.functions.columns import (
     split_from_path,
     trim_all,
 )
-from kernelframe.sources.tables import read_table
+from kernelframe.sources.tables import read_table, write_partitioned
 
 EXAMPLE_COLUMNS = ["line_id", "dataset_id", "split", "line_no", "label", "features"]
 
@@ -105,10 +105,8 @@ def binarize_labels(lines: DataFrame, datasets: DataFrame, threshold: float | No
 def run_csv_ingest(lines: DataFrame, datasets: DataFrame, out_dir: str) -> DataFrame:
     """Write the example table by dataset and split and the quarantine; return the examples."""
     parsed = parse_csv_lines(lines, datasets)
-    (csv_examples(parsed).write.mode("overwrite").partitionBy("dataset_id", "split")
-     .parquet(f"{out_dir}/examples"))
-    csv_quarantine(parsed).write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out_dir}/quarantine")
-    return lines.sparkSession.read.parquet(f"{out_dir}/examples").select(*EXAMPLE_COLUMNS)
+    write_partitioned(csv_quarantine(parsed), f"{out_dir}/quarantine", "dataset_id")
+    return write_partitioned(csv_examples(parsed), f"{out_dir}/examples", "dataset_id", "split").select(*EXAMPLE_COLUMNS)
 
 
 # Jobs over a data folder --------------------------------------------------------------

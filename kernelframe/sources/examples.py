@@ -14,7 +14,7 @@ from kernelframe.config import new_work_dir
 from kernelframe.sources import csv as csv_source
 from kernelframe.sources import libsvm as libsvm_source
 from kernelframe.sources.matrix import valid_matrix_examples
-from kernelframe.sources.tables import read_table
+from kernelframe.sources.tables import read_table, write_partitioned
 
 EXAMPLE_COLUMNS = ["dataset_id", "example_id", "split", "label", "features"]
 
@@ -48,8 +48,7 @@ def examples_for(spark: SparkSession, data_dir: str, dataset_ids: DataFrame | No
 
 def write_examples(examples: DataFrame, out_dir: str) -> DataFrame:
     """Write the example table by dataset and split and return the written table."""
-    examples.write.mode("overwrite").partitionBy("dataset_id", "split").parquet(f"{out_dir}/examples")
-    return examples.sparkSession.read.parquet(f"{out_dir}/examples").select(*EXAMPLE_COLUMNS)
+    return write_partitioned(examples, f"{out_dir}/examples", "dataset_id", "split").select(*EXAMPLE_COLUMNS)
 
 
 def training_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,14 @@ from kernelframe.functions.columns import (
     split_from_path,
 )
 from kernelframe.functions.vectors import densify_udf
-from kernelframe.sources.tables import read_table
+from kernelframe.sources.tables import read_table, write_partitioned
 
 # One index:value token; atomic groups keep a failed match from backtracking
 # into earlier tokens, so validating a line costs time linear in its length.
 ENTRY_PATTERN = r"(?>[+-]?[0-9]+:" + NUMBER_OR_SPECIAL_PATTERN + r")"
-ENTRIES_PATTERN = r"^(?:" + ENTRY_PATTERN + r"(?:[ \t]+" + ENTRY_PATTERN + r")*)?$"
+# The possessive repetition runs in a loop; a plain one nests a call per entry
+# and overflows the stack on lines of a few thousand entries.
+ENTRIES_PATTERN = r"^(?:" + ENTRY_PATTERN + r"(?:[ \t]+" + ENTRY_PATTERN + r")*+)?$"
 
 EXAMPLE_COLUMNS = ["line_id", "dataset_id", "split", "line_no", "label", "indices",
                    "entry_values", "loaded_at"]
@@ -79,17 +81,20 @@ def parse_libsvm_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
 
     width = F.coalesce(F.col("n_features").cast("bigint"), F.lit(2 ** 62))
 
-    def entry_error(_e: Column, i: Column) -> Column:
-        cur = F.try_element_at(F.col("idx"), i + 1)
-        prev = F.try_element_at(F.col("idx"), F.greatest(i, F.lit(1)))
-        val = F.try_element_at(F.col("vals"), i + 1)
+    # Each entry carries its predecessor's index, so that the check of one entry
+    # never refers to the whole line, which would be parsed again for each.
+    before = F.concat(F.array(F.lit(None).cast("bigint")), F.col("idx"))
+    entries = F.arrays_zip(F.col("idx").alias("cur"), before.alias("prev"), F.col("vals").alias("val"))
+
+    def entry_error(entry: Column) -> Column:
+        cur, prev, val = entry["cur"], entry["prev"], entry["val"]
         return (F.when(cur < 1, F.lit("index_zero"))
-                .when((i > 0) & (cur <= prev), F.lit("not_ascending"))
+                .when(cur <= prev, F.lit("not_ascending"))
                 .when(cur > width, F.lit("above_width"))
                 .when(F.isnan(val) | (F.abs(val) == F.lit(float("inf"))), F.lit("non_finite")))
 
     first_entry_error = F.try_element_at(
-        F.filter(F.transform("idx", entry_error), lambda e: e.isNotNull()), F.lit(1))
+        F.filter(F.transform(entries, entry_error), lambda e: e.isNotNull()), F.lit(1))
     error = (F.when(~F.col("label_ok"), F.lit("bad_label"))
              .when(~F.col("tokens_ok"), F.lit("bad_token"))
              .otherwise(first_entry_error))
@@ -177,30 +182,19 @@ def label_encoding_check(lines: DataFrame, datasets: DataFrame) -> DataFrame:
             .drop("label_scheme"))
 
 
-def write_ingest(examples: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
-    """Write the example table by dataset and split, and the quarantine by dataset.
-
-    Overwrite mode makes a re-run over the same input produce the same tables.
-    """
-    (examples.write.mode("overwrite").partitionBy("dataset_id", "split")
-     .parquet(f"{out_dir}/examples"))
-    quarantine.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out_dir}/quarantine")
-
-
-def read_written_examples(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/examples").select(*EXAMPLE_COLUMNS)
-
-
 def run_libsvm_ingest(lines: DataFrame, datasets: DataFrame, out_dir: str) -> DataFrame:
     """Parse, validate, keep each line's latest good version and quarantine bad versions.
 
     Writes ``examples`` and ``quarantine`` below ``out_dir`` and returns the
     written example table, so later steps start from the files, not from
-    the parsing lineage.
+    the parsing lineage.  Lines are parsed once, into a table that both read;
+    a re-run over the same input produces the same tables.
     """
     parsed = parse_libsvm_lines(lines, datasets)
-    write_ingest(libsvm_examples(parsed, datasets), libsvm_quarantine(parsed), out_dir)
-    return read_written_examples(lines.sparkSession, out_dir)
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    parsed = lines.sparkSession.read.schema(parsed.schema).parquet(f"{out_dir}/parsed")
+    write_partitioned(libsvm_quarantine(parsed), f"{out_dir}/quarantine", "dataset_id")
+    return write_partitioned(libsvm_examples(parsed, datasets), f"{out_dir}/examples", "dataset_id", "split")
 
 
 # Jobs over a data folder --------------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kernelframe.config import new_work_dir
 from kernelframe.functions.columns import SIGNED, ZERO_ONE, all_finite
-from kernelframe.sources.tables import read_table
+from kernelframe.sources.tables import read_table, write_partitioned
 
 
 def _width(col: str = "features") -> Column:
@@ -166,10 +166,7 @@ def run_matrix_fold_ingest(masks: DataFrame, rows: DataFrame, datasets: DataFram
     (checked.where(F.col("reason").isNotNull()).select("row_id", "dataset_id", "block", "reason")
      .write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out_dir}/quarantine"))
     mask_problems(masks, rows, datasets).write.mode("overwrite").parquet(f"{out_dir}/mask_report")
-    (fold_examples(masks, rows, datasets).write.mode("overwrite").partitionBy("dataset_id", "fold")
-     .parquet(f"{out_dir}/folds"))
-    return (rows.sparkSession.read.parquet(f"{out_dir}/folds")
-            .select("dataset_id", "fold", "row_id", "split", "label", "features"))
+    return write_partitioned(fold_examples(masks, rows, datasets), f"{out_dir}/folds", "dataset_id", "fold")
 
 
 # Jobs over a data folder --------------------------------------------------------------
@@ -180,19 +177,29 @@ def _rows(spark, data_dir):
 
 
 def validate_matrix_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_matrix_rows(_rows(spark, data_dir), read_table(spark, data_dir, "datasets")).select(
-        "row_id", "dataset_id", "block", "y", "reason")
+    """Every row's label and reason; rows with a reason are also written to a quarantine table."""
+    checked = validate_matrix_rows(_rows(spark, data_dir), read_table(spark, data_dir, "datasets"))
+    write_partitioned(checked.where(F.col("reason").isNotNull()),
+                      f"{new_work_dir(spark, 'matrix_rows')}/quarantine", "dataset_id")
+    return checked.select("row_id", "dataset_id", "block", "y", "reason")
 
 
 def dataset_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_profile(_rows(spark, data_dir))
 
 
+def _report_rejected(rows: DataFrame, name: str) -> None:
+    """Write the datasets whose labels fit no encoding, with the labels seen, next to the run's result."""
+    rejected_label_datasets(rows).write.parquet(f"{new_work_dir(rows.sparkSession, name)}/rejected_datasets")
+
+
 def labels_to_signed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    _report_rejected(_rows(spark, data_dir), "labels_to_signed")
     return labels_to_signed(_rows(spark, data_dir))
 
 
 def labels_to_binary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    _report_rejected(_rows(spark, data_dir), "labels_to_binary")
     return labels_to_binary(_rows(spark, data_dir))
 
 

@@ -66,3 +66,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def write_partitioned(df: DataFrame, path: str, *by: str) -> DataFrame:
+    """Write a table in folders by the given columns and return it read back.
+
+    It is read with its own schema, so that the columns in folder names keep
+    their types.
+    """
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -3,8 +3,9 @@
 Each job reads a raw table as a file stream with its declared schema,
 processes micro-batches, and keeps its progress in a checkpoint folder below
 the given output folder, so a stopped job restarts where it left off.
-Upserting sinks use :func:`kernelframe.operators.upsert.merge_latest`, which
-is idempotent, so a micro-batch replayed after a failure changes nothing.
+Each micro-batch is written in a folder of its own, so that one replayed after
+a failure replaces itself, and repeated rows are resolved over all batches:
+no row is lost or counted twice, however late or in whatever order it arrives.
 Runs use the available-now trigger: all data present at start is processed
 in micro-batches and the query stops.
 """
@@ -15,31 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kernelframe.config import new_work_dir, path_exists
+from kernelframe.config import new_work_dir
 from kernelframe.functions import arrow_passes as ap
 from kernelframe.functions.columns import normalized_split
 from kernelframe.operators import metrics
 from kernelframe.operators.kernels import _width_ok
 from kernelframe.operators.models import collect_model_params, model_bases
-from kernelframe.operators.upsert import merge_latest
+from kernelframe.operators.upsert import merge_batch, read_latest
 from kernelframe.sources import libsvm as libsvm_source
-from kernelframe.sources.tables import SCHEMAS, read_table
+from kernelframe.sources.tables import SCHEMAS, read_table, write_partitioned
 
-# Micro-batch size of the file streams (files per trigger).
-FILES_PER_TRIGGER = 1
-# Event-time allowance for re-delivered copies of a scored row.
-DUPLICATE_DELAY = "1 hour"
+# Files a micro-batch takes at most, unless the caller sets another number.
+FILES_PER_TRIGGER = 1000
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A raw table as a file stream with its declared schema.
 
-    The stream watches the data folder and picks the table's files by name,
-    so new files of the table landing there join the stream.
+    The table may be one file, several files that start with its name, or a
+    folder of part files; new files join the stream.
     """
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .parquet(data_dir))
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -55,14 +53,16 @@ def run_libsvm_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str) -
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = libsvm_source.parse_libsvm_lines(batch, datasets).persist()
         try:
-            merge_latest(libsvm_source.libsvm_examples(parsed, datasets), table, ["line_id"], "loaded_at")
+            merge_batch(libsvm_source.libsvm_examples(parsed, datasets), table, batch_id)
             (libsvm_source.libsvm_quarantine(parsed).write.mode("overwrite")
              .parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         finally:
             parsed.unpersist()
 
     _run(read_stream(spark, data_dir, "libsvm_lines").writeStream.foreachBatch(merge), f"{out_dir}/checkpoint")
-    return spark.read.parquet(table).select(*libsvm_source.EXAMPLE_COLUMNS)
+    parsed = libsvm_source.parse_libsvm_lines(read_table(spark, data_dir, "libsvm_lines"), datasets)
+    schema = libsvm_source.libsvm_examples(parsed, datasets).schema
+    return read_latest(spark, table, schema, ["line_id"], "loaded_at")
 
 
 def stream_libsvm_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +96,12 @@ def run_kernel_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str)
             F.col("features").alias("x"))
         scored = ap.row_pass(pairs, bc, ["model_id", "line_id", "split", "label", "loaded_at"],
                              [("score", T.DoubleType())])
-        merge_latest(scored, table, ["model_id", "line_id"], "loaded_at")
+        merge_batch(scored, table, batch_id)
 
     _run(read_stream(spark, data_dir, "libsvm_lines").writeStream.foreachBatch(score), f"{out_dir}/checkpoint")
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "model_id long, line_id long, split string, label double, score double")
-    return spark.read.parquet(table).select("model_id", "line_id", "split", "label", "score")
+    schema = spark.createDataFrame(
+        [], "model_id long, line_id long, split string, label double, loaded_at timestamp, score double").schema
+    return read_latest(spark, table, schema, ["model_id", "line_id"], "loaded_at").drop("loaded_at")
 
 
 def stream_kernel_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,46 +109,38 @@ def stream_kernel_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_kernel_scoring_stream(spark, data_dir, new_work_dir(spark, "stream_kernel_scoring"))
 
 
-def _deduplicated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored-row stream with re-delivered copies dropped (copies share their event time)."""
-    return (read_stream(spark, data_dir, "scored_rows")
-            .withWatermark("received_at", DUPLICATE_DELAY)
-            .dropDuplicatesWithinWatermark(["score_id"]))
+def _landed_scores(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Land the scored-row stream and return one row per scoring event landed so far."""
+    table = f"{out_dir}/landed"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.dropDuplicates(["score_id"]), table, batch_id)
+
+    _run(read_stream(spark, data_dir, "scored_rows").writeStream.foreachBatch(land), f"{out_dir}/checkpoint")
+    return read_latest(spark, table, SCHEMAS["scored_rows"], ["score_id"], "received_at")
 
 
 def run_windowed_evaluation_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Daily AUC and accuracy per model and split over the scored-row stream.
 
-    Each micro-batch adds its per-(model, split, day, score) counts of
-    counted positives, negatives and late rows to a counts table (one folder
-    per batch id, overwritten on replay); the report is computed from the
-    summed counts, so it is exact whatever the batch boundaries.  A row is
-    late when it arrives 24 hours or more after the end of its scored_at day.
+    The report is computed from all rows landed, so it is exact whatever the
+    batch boundaries.  A row is late when it arrives 24 hours or more after
+    the end of its scored_at day.
     """
     models = read_table(spark, data_dir, "models")
-    counts_dir = f"{out_dir}/counts"
-
-    def add_counts(batch: DataFrame, batch_id: int) -> None:
-        clean = metrics.clean_scored_rows(batch, models)
-        window_start = F.date_trunc("day", F.col("scored_at"))
-        late = F.col("received_at") >= window_start + F.expr("INTERVAL 2 DAYS")
-        (clean.withColumn("window_start", window_start).withColumn("late", late)
-         .groupBy("model_id", "split", "window_start", "score")
-         .agg(F.count_if(~F.col("late") & F.col("positive")).alias("p"),
-              F.count_if(~F.col("late") & ~F.col("positive")).alias("n"),
-              F.count_if(~F.col("late") & F.col("positive") & (F.col("score") > F.col("threshold"))).alias("tp"),
-              F.count_if(~F.col("late") & ~F.col("positive") & (F.col("score") < F.col("threshold"))).alias("tn"),
-              F.count_if(F.col("late")).alias("late"))
-         .write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}"))
-
-    _run(_deduplicated_scores(spark, data_dir).writeStream.foreachBatch(add_counts), f"{out_dir}/checkpoint")
-    schema = ("model_id long, split string, window_start timestamp, n_rows long, n_pos long, n_neg long, "
-              "auc double, accuracy double, n_late long")
-    if not path_exists(spark, counts_dir):
-        return spark.createDataFrame([], schema)
+    clean = metrics.clean_scored_rows(_landed_scores(spark, data_dir, out_dir), models)
+    window_start = F.date_trunc("day", F.col("scored_at"))
+    late = F.col("received_at") >= window_start + F.expr("INTERVAL 2 DAYS")
     keys = ["model_id", "split", "window_start"]
-    counts = (spark.read.parquet(counts_dir).groupBy(*keys, "score")
-              .agg(*[F.sum(c).alias(c) for c in ("p", "n", "tp", "tn", "late")]))
+    counts = (clean.withColumn("window_start", window_start).withColumn("late", late)
+              .groupBy(*keys, "score")
+              .agg(F.count_if(~F.col("late") & F.col("positive")).alias("p"),
+                   F.count_if(~F.col("late") & ~F.col("positive")).alias("n"),
+                   F.count_if(~F.col("late") & F.col("positive") & (F.col("score") > F.col("threshold"))).alias("tp"),
+                   F.count_if(~F.col("late") & ~F.col("positive") & (F.col("score") < F.col("threshold"))).alias("tn"),
+                   F.count_if(F.col("late")).alias("late")))
+    counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    counts = spark.read.schema(counts.schema).parquet(f"{out_dir}/counts")
     totals = counts.groupBy(*keys).agg(F.sum("tp").alias("tp"), F.sum("tn").alias("tn"),
                                        F.sum("late").alias("n_late"))
     auc = metrics.auc_from_counts(counts.where((F.col("p") + F.col("n")) > 0).select(*keys, "score", "p", "n"), keys)
@@ -159,7 +151,7 @@ def run_windowed_evaluation_stream(spark: SparkSession, data_dir: str, out_dir:
         "tp", "tn", F.col("n_late").cast("long").alias("n_late"))
     report = report.withColumn("accuracy", F.when(F.col("n_rows") > 0,
                                                   (F.col("tp") + F.col("tn")) / F.col("n_rows")))
-    report.select(*[c.split()[0] for c in schema.split(", ")]).write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.select(*keys, "n_rows", "n_pos", "n_neg", "auc", "accuracy", "n_late").write.mode("overwrite").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
 
 
@@ -174,9 +166,8 @@ SCORED_COLUMNS = ["score_id", "model_id", "split", "label", "score", "scored_at"
 def run_scored_rows_sink(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Land the scored-row stream: clean rows by scored_at day, bad rows once in quarantine.
 
-    Two file-sink queries over the same deduplicated stream; Spark's file
-    sink commits each micro-batch exactly once through its own log, so the
-    landed tables are the same after any stop and restart.
+    Both tables are written from all rows landed so far, so they are the same
+    after any stop and restart.
     """
     models = read_table(spark, data_dir, "models").select("model_id", "label_scheme")
     label, score = F.col("label"), F.col("score")
@@ -187,18 +178,15 @@ def run_scored_rows_sink(spark: SparkSession, data_dir: str, out_dir: str) -> Da
               .when(score.isNull() | F.isnan(score), F.lit("bad_score"))
               .when(~in_scheme, F.lit("bad_label"))
               .when(~F.col("split").isin("train", "val", "test"), F.lit("bad_split")))
-    checked = (_deduplicated_scores(spark, data_dir)
+    checked = (_landed_scores(spark, data_dir, out_dir)
                .withColumn("split", normalized_split(F.col("split")))
                .join(models, "model_id", "left")
                .withColumn("reason", reason)
                .withColumn("scored_day", F.to_date("scored_at")))
     clean = checked.where(F.col("reason").isNull()).select(*SCORED_COLUMNS, "scored_day")
     bad = checked.where(F.col("reason").isNotNull()).select(*SCORED_COLUMNS, "reason")
-    _run(clean.writeStream.format("parquet").partitionBy("scored_day").option("path", f"{out_dir}/clean"),
-         f"{out_dir}/checkpoint_clean")
-    _run(bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),
-         f"{out_dir}/checkpoint_quarantine")
-    return spark.read.parquet(f"{out_dir}/clean").select(*SCORED_COLUMNS)
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return write_partitioned(clean, f"{out_dir}/clean", "scored_day").select(*SCORED_COLUMNS)
 
 
 def stream_scored_rows_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,5 +127,6 @@ def test_odd_tables_parse(spark, name):
     job = {"read_libsvm": libsvm_source.read_libsvm_table, "read_labeled_csv": csv_source.read_labeled_csv_table,
            "validate_matrix_rows": matrix.validate_matrix_rows_table}[name]
     df = job(spark, odd)
-    assert df.count() >= 0
-    assert df.where(F.col("error" if name != "validate_matrix_rows" else "reason").isNull()).count() >= 0
+    problem = F.col("error" if name != "validate_matrix_rows" else "reason")
+    assert df.where(problem.isNull()).count() > 0
+    assert df.where(problem.isNotNull()).count() > 0
