@@ -19,6 +19,10 @@ from kernelframe.sources.tables import read_table
 PASSAGE, ITEM_STEP, STEP = 16, 8, 4
 # Directions the latent space keeps, and passes that sharpen them.
 RANK, PASSES = 128, 3
+# Words of a passage that make it worth a search if the benchmark has them, however common.
+MIN_KNOWN = 12
+# Cosine asked of such a passage if its known words carry little of its weight.
+LIGHT_COSINE = 0.9
 # Benchmark items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 # Slices in which tasks return their part of a vocabulary-sized matrix.
@@ -142,8 +146,13 @@ class BenchmarkIndex:
         sums = np.concatenate([[0.0], np.cumsum(mass)])
         known = np.concatenate([[0.0], np.cumsum(np.where(ids > 0, mass, 0.0))])
         ends = np.minimum(starts + PASSAGE, len(ids))
-        # A passage whose known words carry little of its weight can't be close to any item.
-        starts = starts[known[ends] - known[starts] >= min_cosine ** 2 * (sums[ends] - sums[starts])]
+        # Most passages hold hardly anything but words that no item has.  One is worth
+        # a search if known words carry enough of its weight, or are most of its words:
+        # a short item of common words weighs little among rare ones.
+        count = np.concatenate([[0], np.cumsum(ids > 0)])
+        heavy = known[ends] - known[starts] >= min_cosine ** 2 * (sums[ends] - sums[starts])
+        tried_at = heavy | (count[ends] - count[starts] >= MIN_KNOWN)
+        starts, least = starts[tried_at], np.where(heavy, min_cosine, LIGHT_COSINE)[tried_at]
         best: dict[int, tuple] = {}
         for at in range(0, len(starts), 1024):
             part = starts[at:at + 1024]
@@ -152,7 +161,7 @@ class BenchmarkIndex:
             norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
             cosines = (vectors @ self.vectors.T) / norms[:, None]
             tried = set()
-            for row, col in zip(*np.nonzero(cosines >= min_cosine)):
+            for row, col in zip(*np.nonzero(cosines >= least[at:at + 1024, None])):
                 nth, begin = int(self.owner[col]), int(part[row] - self.offset[col])
                 if (nth, begin // STEP) in tried:
                     continue
