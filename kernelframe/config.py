@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 # Upper bound, in numbers, for partial sums one pass may return to the
-# driver.  Grouped trainers split their groups into waves below it.
+# driver.  k-means and IRWLS split their groups into several passes below it.
 DRIVER_VALUES_LIMIT = 20_000_000
 
 

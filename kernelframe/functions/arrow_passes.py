@@ -65,11 +65,6 @@ class ListColumn:
         return self.flat[self.starts[rows][:, None] + np.arange(d)[None, :]]
 
 
-def list_to_matrix(arr: pa.Array, rows: np.ndarray) -> np.ndarray:
-    """Rows of a list<double> Arrow column as a dense (len(rows) x d) matrix."""
-    return ListColumn(arr).rows(rows)
-
-
 def iter_groups(gids: np.ndarray):
     """(gid, row positions) for each group present in a batch."""
     order = np.argsort(gids, kind="stable")
@@ -170,8 +165,31 @@ def make_row_pass(bc, keep: list[str], outputs: list[tuple[str, str]], kind: str
 
 # Block-sum kernels: (params, y, X, extras) -> (keys, matrix of partial sums).
 
+def _basis_rows(p, X, ex):
+    """Kernel rows against a basis, computed once for all fits that share it and its gamma."""
+    shared = ex.setdefault("basis_rows", {})
+    key = (id(p["centers"]), p["gamma"])
+    if key not in shared:
+        shared[key] = km.rbf(X, p["centers"], p["gamma"])
+    return shared[key]
+
+
+def _several(p, y, X, ex):
+    """Sums of several fits over the same rows, each fit's keys in a range of its own.
+
+    A fit with a ``target`` learns to tell that label from all others.
+    """
+    keys, blocks = [], []
+    for n, fit in enumerate(p["fits"]):
+        signed = y if fit.get("target") is None else np.where(y == fit["target"], 1.0, -1.0)
+        own, M = BLOCK_KERNELS[p["kind"]](fit, signed, X, ex)
+        keys.append(n * p["stride"] + own + 1)
+        blocks.append(np.pad(M, ((0, 0), (0, p["width"] - M.shape[1]))))
+    return np.concatenate(keys), np.vstack(blocks)
+
+
 def _normal_equations(p, y, X, ex):
-    K = km.rbf(X, p["centers"], p["gamma"])
+    K = _basis_rows(p, X, ex)
     f = K @ p["beta"]
     if p.get("first_round"):
         a = np.ones_like(y)
@@ -192,7 +210,7 @@ def _normal_equations(p, y, X, ex):
 
 
 def _line_search(p, y, X, ex):
-    K = km.rbf(X, p["centers"], p["gamma"])
+    K = _basis_rows(p, X, ex)
     f_old = K @ p["beta"]
     f_new = K @ p["proposal"]
     sums = [np.sum(np.maximum(1.0 - y * ((1.0 - s) * f_old + s * f_new), 0.0) ** 2)
@@ -283,6 +301,7 @@ def _logistic_newton(p, y, X, ex):
 
 
 BLOCK_KERNELS = {
+    "several": _several,
     "logistic_newton": _logistic_newton,
     "normal_equations": _normal_equations,
     "line_search": _line_search,
@@ -352,15 +371,41 @@ def make_block_pass(bc, kind: str, width: int, extras: tuple[str, ...] = ()) ->
 # Driver side -----------------------------------------------------------------------------
 
 
-def params_nbytes(params: dict) -> int:
-    total = 0
-    for p in params.values():
-        for v in p.values():
-            if isinstance(v, np.ndarray):
-                total += v.nbytes
-            else:
-                total += 16
-    return total
+def params_nbytes(params) -> int:
+    """Bytes of nested parameters; an array that several fits share counts once."""
+    seen: dict[int, int] = {}
+
+    def walk(value) -> None:
+        if isinstance(value, dict):
+            for v in value.values():
+                walk(v)
+        elif isinstance(value, (list, tuple)):
+            for v in value:
+                walk(v)
+        else:
+            seen[id(value)] = value.nbytes if isinstance(value, np.ndarray) else 16
+
+    walk(params)
+    return sum(seen.values())
+
+
+def waves(params: dict[int, dict], sizes: dict[int, int], max_values: int = DRIVER_VALUES_LIMIT,
+          max_bytes: int = BROADCAST_LIMIT_BYTES) -> Iterator[list[int]]:
+    """Split groups so that each pass stays below the driver's and the broadcast's limit.
+
+    ``sizes`` holds the numbers a pass returns per group.
+    """
+    wave, values, nbytes = [], 0, 0
+    for g, p in params.items():
+        own = params_nbytes(p)
+        if wave and (values + sizes[g] > max_values or nbytes + own > max_bytes):
+            yield wave
+            wave, values, nbytes = [], 0, 0
+        wave.append(g)
+        values += sizes[g]
+        nbytes += own
+    if wave:
+        yield wave
 
 
 def broadcast_params(spark: SparkSession, params: dict, limit: int = BROADCAST_LIMIT_BYTES):
@@ -421,7 +466,11 @@ def block_sums(frame: DataFrame, bc, kind: str, width: int, n_values: int,
             add(r["gid"], r["key"], r["idx"], r["val"])
         return out
     sums = (partials.select("gid", "key", F.explode(F.arrays_zip("idx", "val")).alias("e"))
-            .groupBy("gid", "key", F.col("e.idx").alias("pos")).agg(F.sum("e.val").alias("v")))
-    for r in sums.collect():
-        add(r["gid"], r["key"], [r["pos"]], [r["v"]])
+            .groupBy("gid", "key", F.col("e.idx").alias("pos")).agg(F.sum("e.val").alias("v")).toArrow())
+    gids, keys, pos, values = (sums[c].to_numpy() for c in ("gid", "key", "pos", "v"))
+    order = np.lexsort((keys, gids))
+    cuts = np.flatnonzero(np.diff(gids[order]) | np.diff(keys[order])) + 1
+    for rows in np.split(order, cuts):
+        if len(rows):
+            add(int(gids[rows[0]]), int(keys[rows[0]]), pos[rows].tolist(), values[rows])
     return out

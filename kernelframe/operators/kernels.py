@@ -8,6 +8,8 @@ kernel rows in vectorised Arrow batches.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,8 @@ from kernelframe.functions.columns import rbf
 from kernelframe.functions.kernel_math import BASIS_RIDGE
 from kernelframe.operators.models import distinct_centers, kernel_basis_params, model_bases
 
+logger = logging.getLogger(__name__)
+
 VEC = T.ArrayType(T.DoubleType())
 
 
@@ -63,8 +67,8 @@ def model_example_pairs(examples: DataFrame, models: DataFrame) -> DataFrame:
 def _width_ok(params: dict, widths: dict[int, int] | None) -> dict:
     """Keep models whose centres and linear weights match their dataset's width.
 
-    Models that fail are the ones validate_models reports; scoring skips them
-    instead of failing the whole job.
+    Models that fail are the ones validate_models reports; the others go on
+    without them, and the log names those left out.
     """
     if widths is None:
         return params
@@ -79,7 +83,10 @@ def _width_ok(params: dict, widths: dict[int, int] | None) -> dict:
         lin = p.get("linear")
         return lin is None or len(lin) == d
 
-    return {g: p for g, p in params.items() if fits(p)}
+    kept = {g: p for g, p in params.items() if fits(p)}
+    if len(kept) < len(params):
+        logger.warning("models left out, as their width isn't their dataset's: %s", sorted(params.keys() - kept.keys()))
+    return kept
 
 
 def kernel_rows(examples: DataFrame, models: DataFrame, centers: DataFrame, kinds: tuple[str, ...] | None,

@@ -85,7 +85,7 @@ def kernel_basis_params(bases: DataFrame) -> dict[int, dict]:
         params[int(r["model_id"])] = {
             "dataset_id": r["dataset_id"],
             "kind": r["model_kind"],
-            "centers": np.array(centers, dtype=float).reshape(len(centers), -1),
+            "centers": np.array(centers, dtype=float) if centers else np.zeros((0, 0)),
             "gamma": float(r["gamma"]),
             "weights": np.array(r["weights"], dtype=float),
             "basis_ids": list(r["basis_ids"]),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelframe.config import new_work_dir
-from kernelframe.operators import metrics
+from kernelframe.operators import calibration, metrics
 from kernelframe.sources.tables import read_table
 
 KEYS = ["model_id", "split"]
@@ -152,6 +152,21 @@ def evaluation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_id", "split", "n_rows", "n_pos", "n_neg", "auc", "accuracy", "auc_hard")
 
 
-def scores_with_positive(df: DataFrame) -> DataFrame:
-    """Trainer outputs (label -1/+1, score) in the shape the metrics expect."""
-    return df.withColumn("positive", F.col("label") > 0).withColumn("threshold", F.lit(0.0))
+def score_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every clean test row, by a monotone curve fitted on its model's validation rows.
+
+    Writes the curve of each model; models whose validation rows lack a class
+    have none, and their rows get null.
+    """
+    out_dir = new_work_dir(spark, "calibration")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
+    clean = _clean(spark, data_dir)
+    bucketed = stored(calibration.bucket_scores(stored(calibration.score_counts(clean), "counts")), "buckets")
+    curve = stored(calibration.calibration_curve(bucketed), "curve")
+    return (clean.where(F.col("split") == "test")
+            .join(calibration.score_probabilities(bucketed, curve), ["model_id", "score"], "left")
+            .select("score_id", "model_id", "score", "probability"))
