@@ -157,9 +157,8 @@ class BenchmarkIndex:
         for at in range(0, len(starts), 1024):
             part = starts[at:at + 1024]
             places = np.minimum(part[:, None] + np.arange(PASSAGE), len(ids))
-            vectors = self.latent[np.append(ids, 0)[places]].sum(axis=1)
-            norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-            cosines = (vectors @ self.vectors.T) / norms[:, None]
+            vectors = np.add.reduce(self.latent[np.append(ids, 0)[places.T]])
+            cosines = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9) @ self.vectors.T
             tried = set()
             for row, col in zip(*np.nonzero(cosines >= least[at:at + 1024, None])):
                 nth, begin = int(self.owner[col]), int(part[row] - self.offset[col])
@@ -169,7 +168,15 @@ class BenchmarkIndex:
                 item_id, masks, length, answer = self.items[nth]
                 margin = ITEM_STEP + length // 8
                 first = max(begin - margin, 0)
-                left = common_order(masks, length, ids[first:max(begin + length + margin, 0)].tolist())
+                region = ids[first:max(begin + length + margin, 0)].tolist()
+                # The item's places whose word stands anywhere in the region bound both overlaps.
+                reach = 0
+                for word in masks.keys() & set(region):
+                    reach |= masks[word]
+                if (reach.bit_count() / length < min_overlap - 1e-9
+                        or (reach >> (length - answer)).bit_count() / answer < min_answer - 1e-9):
+                    continue
+                left = common_order(masks, length, region)
                 overlap = 1 - left.bit_count() / length
                 answered = 1 - (left >> (length - answer)).bit_count() / answer
                 if overlap >= min_overlap and answered >= min_answer and overlap > best.get(nth, (0,) * 4)[3]:
