@@ -8,6 +8,8 @@ width), so they are gathered once per job, size-checked and broadcast.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,20 @@ LINEAR_KINDS = ("linear_svm", "logistic")
 ALL_KINDS = KERNEL_KINDS + LINEAR_KINDS
 
 
+@dataclass
+class FittedModel:
+    """A model that a training job fitted, with absent terms None; fold is -1 without folds."""
+    job: str
+    kind: str
+    dataset_id: int
+    fold: int
+    centers: np.ndarray | None = None
+    gamma: float | None = None
+    weights: np.ndarray | None = None
+    intercept: float | None = None
+    linear: np.ndarray | None = None
+
+
 def distinct_centers(centers: DataFrame) -> DataFrame:
     """One row per (model_id, basis_id); re-delivered copies count once."""
     return centers.dropDuplicates(["model_id", "basis_id"])

@@ -25,10 +25,11 @@ def _widths(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("dataset_id", F.coalesce("n_features", "width").alias("width")))
 
 
-def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (model, problem) found in the saved models and their bases."""
-    models = read_table(spark, data_dir, "models").join(_widths(spark, data_dir), "dataset_id", "left")
-    centers = distinct_centers(read_table(spark, data_dir, "model_centers"))
+def validate_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """One row per (model, problem) found in the saved models and their bases, by default those of ``data_dir``."""
+    model_dir = model_dir or data_dir
+    models = read_table(spark, model_dir, "models").join(_widths(spark, data_dir), "dataset_id", "left")
+    centers = distinct_centers(read_table(spark, model_dir, "model_centers"))
     per_model = (centers.join(models.select("model_id", "width"), "model_id", "left")
                  .groupBy("model_id")
                  .agg(F.count(F.lit(1)).alias("n_rows"),
@@ -63,8 +64,12 @@ def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("model_id", F.explode(found).alias("p")).select("model_id", "p.problem", "p.detail")
 
 
-def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every ingested LIBSVM example with every saved model of its dataset; write by model."""
+def batch_scoring_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every ingested LIBSVM example with every saved model of its dataset; write by model.
+
+    Models come from ``model_dir``, by default from ``data_dir``.
+    """
+    model_dir = model_dir or data_dir
     out_dir = new_work_dir(spark, "batch_scoring")
     datasets = read_table(spark, data_dir, "datasets")
     lines = read_table(spark, data_dir, "libsvm_lines")
@@ -73,8 +78,8 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "dataset_id", F.col("line_id").alias("example_id"), "split", "label", "features")
     widths = {int(r["dataset_id"]): int(r["n_features"])
               for r in datasets.where(F.col("n_features").isNotNull()).collect()}
-    scored = score_examples(dense, read_table(spark, data_dir, "models"),
-                            read_table(spark, data_dir, "model_centers"), "all", widths)
+    scored = score_examples(dense, read_table(spark, model_dir, "models"),
+                            read_table(spark, model_dir, "model_centers"), "all", widths)
     scored = scored.select("model_id", F.col("example_id").alias("line_id"), "split", "label", "score")
     return write_partitioned(scored, f"{out_dir}/scores", "model_id")
 
