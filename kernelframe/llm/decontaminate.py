@@ -19,10 +19,11 @@ from kernelframe.sources.tables import read_table
 PASSAGE, ITEM_STEP, STEP = 16, 8, 4
 # Directions the latent space keeps, and passes that sharpen them.
 RANK, PASSES = 128, 3
-# Words of a passage that make it worth a search if the benchmark has them, however common.
-MIN_KNOWN = 12
-# Cosine asked of such a passage if its known words carry little of its weight.
-LIGHT_COSINE = 0.9
+# Words from the rare end of an item that have to stand together before it is looked for
+# there.  The number changes the time, not the result.
+CLUES = 5
+# Words of a text looked through for such places at a time.
+SPAN = 1024
 # Benchmark items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 # Slices in which tasks return their part of a vocabulary-sized matrix.
@@ -112,16 +113,36 @@ def common_order(masks: dict[int, int], length: int, region: list[int]) -> int:
     return open_places
 
 
+def _margin(length: int) -> int:
+    """Words before and after the expected place of an item that are compared with it."""
+    return ITEM_STEP + length // 8
+
+
+def _clues(masks: dict[int, int], length: int, min_overlap: float, idf: np.ndarray) -> tuple[list[int], int]:
+    """The rarest words of an item, and how many of them stand wherever the item reaches ``min_overlap``.
+
+    At most length - needed places of the item may be missing, so of any
+    larger set of places the rest is there.
+    """
+    needed = max(math.ceil(min_overlap * length - 1e-6), 1)
+    words, spare = [], length - needed
+    for word in sorted(masks, key=lambda w: (-idf[w - 1], w)):
+        words.append(word)
+        spare -= masks[word].bit_count()
+        if -spare >= min(CLUES, needed):
+            break
+    return words, -spare
+
+
 class BenchmarkIndex:
     """Latent vectors and word places of one block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, list[bytes], int]], vocabulary: dict, idf: np.ndarray,
-                 unknown: float, basis: np.ndarray):
-        self.vocabulary, self.items = vocabulary, []
+                 basis: np.ndarray, min_overlap: float):
+        self.vocabulary, self.items, self.min_overlap = vocabulary, [], min_overlap
         # Number 0 stands for every word that no item holds.
-        self.mass = np.append(unknown, idf) ** 2
         self.latent = np.vstack([np.zeros(basis.shape[1]), idf[:, None] * basis]).astype(np.float32)
-        passages = []
+        passages, clues, least = [], [], []
         for item_id, words, answer in items:
             ids = [vocabulary[w] for w in words]
             masks: dict[int, int] = {}
@@ -129,57 +150,95 @@ class BenchmarkIndex:
                 masks[word] = masks.get(word, 0) | 1 << place
             for start in _starts(len(ids), ITEM_STEP).tolist():
                 passages.append((len(self.items), start, self.latent[ids[start:start + PASSAGE]].sum(axis=0)))
+            rare, n = _clues(masks, len(ids), min_overlap, idf)
+            clues += [(word, len(self.items)) for word in rare]
+            least.append(n)
             self.items.append((item_id, masks, len(ids), answer))
+        clue_words, self.clue_items = np.array(sorted(clues)).T
+        self.clue_count = np.bincount(clue_words, minlength=len(idf) + 1)
+        self.clue_start = np.cumsum(self.clue_count) - self.clue_count
+        self.least, self.length = np.array(least), np.array([length for _, _, length, _ in self.items])
         self.owner = np.array([p[0] for p in passages])
         self.offset = np.array([p[1] for p in passages])
         vectors = np.array([p[2] for p in passages])
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
-    def search(self, text: str | None, min_cosine: float, min_overlap: float, min_answer: float) -> list[tuple]:
+    def likely_places(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items and the first and last word at which each could begin, in order.
+
+        A region compared with an item can reach the overlap only if it holds
+        a number of the item's clues.  Wherever so many stand close enough
+        together, the item may begin at any word whose region holds them all.
+        """
+        margin = _margin(self.length)
+        width = self.length + 2 * margin
+        widest = int(width.max())
+        span, found = max(SPAN, widest), []
+        for at in range(0, len(ids), span):
+            part = ids[at:at + span + widest]
+            count = self.clue_count[part]
+            place = np.repeat(np.arange(at, at + len(part)), count)
+            nth = self.clue_items[np.arange(len(place)) + np.repeat(self.clue_start[part] - np.cumsum(count) + count, count)]
+            order = np.argsort(nth, kind="stable")
+            place, nth = place[order], nth[order]
+            last = np.arange(len(nth)) + self.least[nth] - 1
+            first = np.flatnonzero(last < len(nth))
+            last = last[first]
+            close = (nth[first] == nth[last]) & (place[last] - place[first] < width[nth[first]])
+            first, last, nth = place[first[close]], place[last[close]], nth[first[close]]
+            found.append((nth, last - self.length[nth] - margin[nth] + 1, first + margin[nth]))
+        nth, low, high = map(np.concatenate, zip(*found))
+        order = np.lexsort((low, nth))
+        return nth[order], low[order], high[order]
+
+    def search(self, text: str | None, min_cosine: float, min_answer: float) -> list[tuple]:
         """(item_id, start word, cosine, overlap, answer overlap) of each item found in a text."""
         words = split_words(text)
         if not words:
             return []
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         starts = _starts(len(ids), STEP)
-        mass = self.mass[ids]
-        sums = np.concatenate([[0.0], np.cumsum(mass)])
-        known = np.concatenate([[0.0], np.cumsum(np.where(ids > 0, mass, 0.0))])
-        ends = np.minimum(starts + PASSAGE, len(ids))
-        # Most passages hold hardly anything but words that no item has.  One is worth
-        # a search if known words carry enough of its weight, or are most of its words:
-        # a short item of common words weighs little among rare ones.
-        count = np.concatenate([[0], np.cumsum(ids > 0)])
-        heavy = known[ends] - known[starts] >= min_cosine ** 2 * (sums[ends] - sums[starts])
-        tried_at = heavy | (count[ends] - count[starts] >= MIN_KNOWN)
-        starts, least = starts[tried_at], np.where(heavy, min_cosine, LIGHT_COSINE)[tried_at]
+        nth_item, low, high = self.likely_places(ids)
+        if not len(nth_item):
+            return []
+        change = np.zeros(len(starts) + 1, dtype=np.int64)
+        np.add.at(change, np.searchsorted(starts, low), 1)
+        np.add.at(change, np.searchsorted(starts, high + np.maximum(self.length[nth_item] - PASSAGE, 0), "right"), -1)
+        starts = starts[np.cumsum(change[:-1]) > 0]
+        # One number for item and word; no word lies further than this before or after the text.
+        far = len(ids) + 2 * int(self.length.max()) + ITEM_STEP
+        keys = nth_item * 3 * far + low
         best: dict[int, tuple] = {}
         for at in range(0, len(starts), 1024):
             part = starts[at:at + 1024]
             places = np.minimum(part[:, None] + np.arange(PASSAGE), len(ids))
             vectors = np.add.reduce(self.latent[np.append(ids, 0)[places.T]])
             cosines = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9) @ self.vectors.T
+            rows, cols = np.nonzero(cosines >= min_cosine)
+            owners, begins = self.owner[cols], part[rows] - self.offset[cols]
+            # Both ends grow from place to place, so the last one that starts early enough decides.
+            place = np.searchsorted(keys, owners * 3 * far + begins, "right") - 1
+            likely = (place >= 0) & (nth_item[place] == owners) & (begins <= high[place])
             tried = set()
-            for row, col in zip(*np.nonzero(cosines >= least[at:at + 1024, None])):
-                nth, begin = int(self.owner[col]), int(part[row] - self.offset[col])
+            for row, col, nth, begin in zip(*(x[likely].tolist() for x in (rows, cols, owners, begins))):
                 if (nth, begin // STEP) in tried:
                     continue
                 tried.add((nth, begin // STEP))
                 item_id, masks, length, answer = self.items[nth]
-                margin = ITEM_STEP + length // 8
+                margin = _margin(length)
                 first = max(begin - margin, 0)
                 region = ids[first:max(begin + length + margin, 0)].tolist()
                 # The item's places whose word stands anywhere in the region bound both overlaps.
                 reach = 0
                 for word in masks.keys() & set(region):
                     reach |= masks[word]
-                if (reach.bit_count() / length < min_overlap - 1e-9
+                if (reach.bit_count() / length < self.min_overlap - 1e-9
                         or (reach >> (length - answer)).bit_count() / answer < min_answer - 1e-9):
                     continue
                 left = common_order(masks, length, region)
                 overlap = 1 - left.bit_count() / length
                 answered = 1 - (left >> (length - answer)).bit_count() / answer
-                if overlap >= min_overlap and answered >= min_answer and overlap > best.get(nth, (0,) * 4)[3]:
+                if overlap >= self.min_overlap and answered >= min_answer and overlap > best.get(nth, (0,) * 4)[3]:
                     best[nth] = (item_id, first, float(cosines[row, col]), overlap, answered)
         return list(best.values())
 
@@ -216,7 +275,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: f
     for nth in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == nth)
         rows = [(r["item_id"], split_words(r["text"]), r["text"]) for r in own.orderBy("item_id", "text").collect()]
-        rows = [(i, words, _answer_words(text, len(words))) for i, words, text in rows if len(words) >= min_words]
+        rows = [(i, words, _answer_words(text, len(words))) for i, words, text in rows if len(words) >= max(min_words, 1)]
         if not rows:
             continue
         names = sorted({w for _, words, _ in rows for w in words})
@@ -225,12 +284,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: f
         number = {w: i + 1 for i, w in enumerate(names)}
         passages = [([number[w] - 1 for w in words[a:a + PASSAGE]],) for _, words, _ in rows for a in _starts(len(words), ITEM_STEP).tolist()]
         basis = latent_basis(spark.createDataFrame(passages, "words array<int>"), idf)
-        index = spark.sparkContext.broadcast(BenchmarkIndex(rows, number, idf, math.log(total + 1.0) + 0.05, basis))
+        index = spark.sparkContext.broadcast(BenchmarkIndex(rows, number, idf, basis, min_overlap))
 
         def run(batches, index=index):
             for batch in batches:
                 hits = [(doc_id, *hit) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                        for hit in index.value.search(text, min_cosine, min_overlap, min_answer)]
+                        for hit in index.value.search(text, min_cosine, min_answer)]
                 columns = list(zip(*hits)) or [()] * 6
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],

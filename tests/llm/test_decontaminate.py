@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from kernelframe.llm.decontaminate import common_order, find_benchmark_passages, latent_basis
+from kernelframe.llm.decontaminate import BenchmarkIndex, common_order, find_benchmark_passages, latent_basis
 
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
 
@@ -62,6 +62,37 @@ def test_finds_leaks_and_leaves_clean_texts(spark, prose):
         assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
 
 
+def test_finds_items_of_common_words_among_rare_ones(spark, prose):
+    common = list(dict.fromkeys(prose.words("aa", 60)))[:30]
+    short, long = common[:9], common[9:30]
+    docs = [(i, " ".join(prose.rng.sample(common, len(common)))) for i in range(400)]
+    rare = [f"rare{i}" for i in range(100)]
+    reworded = [f"other{n}" if n % 3 == 2 else w for n, w in enumerate(long)]
+    docs += [(1000, " ".join(rare[:50] + short + rare[50:])), (1001, " ".join(rare[:50] + reworded + rare[50:]))]
+    items = [(1, " ".join(short)), (2, " ".join(long))]
+    got = find_benchmark_passages(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
+    assert {(r["doc_id"], r["item_id"]) for r in got.where("doc_id >= 1000").collect()} == {(1000, 1), (1001, 2)}
+
+
+def test_likely_places_lose_nothing():
+    rng = random.Random(8)
+    names = [b"w%d" % i for i in range(300)]
+    draw = lambda n: [names[min(int(rng.expovariate(0.02)), 299)] for _ in range(n)]
+    items = [(i, draw(rng.choice([5, 9, 16, 40, 90])), 3) for i in range(60)]
+    idf = np.linspace(0.1, 6, 300)
+    index = BenchmarkIndex(items, {w: i + 1 for i, w in enumerate(names)}, idf, np.eye(300), 0.6)
+    texts = []
+    for i in range(240):
+        words = [w if rng.random() < 0.75 else rng.choice(names + [b"unknown"] * 300) for w in items[i % 60][1]]
+        texts.append(b" ".join(draw(rng.choice([0, 30, 1100])) + words + draw(rng.choice([0, 7, 60]))).decode())
+    places = index.likely_places
+    got = [{hit[0] for hit in index.search(text, 0.55, 0.3)} for text in texts]
+    index.likely_places = lambda ids: (np.arange(60), np.full(60, -100), np.full(60, len(ids)))
+    want = [{hit[0] for hit in index.search(text, 0.55, 0.3)} for text in texts]
+    assert got == want and sum(map(len, want)) > 100
+    assert len(places(np.zeros(50, dtype=np.int64))[0]) == 0
+
+
 def test_odd_tables(spark, prose):
     item = prose.text("aa", 30)
     items = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ""), (4, "two words"), (None, None)], ITEMS)
