@@ -59,7 +59,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _search(batches, k: int):
-    """Keep, per query, the k best of all tiles a task sees, and return them at its end.
+    """Keep, per query, the k best ids of all tiles a task sees, and return them at its end.
 
     The product of two blocks of codes gives each cosine up to the sum of the
     two slacks and their product.  Only pairs that could still enter a
@@ -81,14 +81,28 @@ def _search(batches, k: int):
             error = q_slack[:, None] + slack + q_slack[:, None] * slack + 1e-9
             near[q_ids[:, None] == ids] = -np.inf
             lower = near - error
-            floor = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q_ids), -np.inf)
+            # Copies of a row count once, at their best, or they would crowd out its neighbours.
+            order = np.argsort(ids, kind="stable")
+            firsts = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+            if len(firsts) < len(ids):
+                lower = np.maximum.reduceat(lower[:, order], firsts, axis=1)
+            floor = np.partition(lower, -k, axis=1)[:, -k] if len(firsts) > k else np.full(len(q_ids), -np.inf)
             heaps = [best.setdefault((int(q), row["width"]), []) for q in q_ids]
             known = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
             at, pos = np.nonzero((near + error >= np.maximum(floor, known)[:, None]) & np.isfinite(near))
             scores = (q_unit[at] * unit[pos]).sum(axis=1)
             for i, score, vec in zip(at.tolist(), scores.tolist(), ids[pos].tolist()):
-                push = heapq.heappush if len(heaps[i]) < k else heapq.heappushpop
-                push(heaps[i], (score, -vec))
+                heap, entry = heaps[i], (score, -vec)
+                if len(heap) == k and entry <= heap[0]:
+                    continue
+                copy = next((n for n, (_, other) in enumerate(heap) if other == -vec), None)
+                if copy is not None:
+                    heap[copy] = max(heap[copy], entry)
+                    heapq.heapify(heap)
+                elif len(heap) < k:
+                    heapq.heappush(heap, entry)
+                else:
+                    heapq.heapreplace(heap, entry)
     rows = [(q, -vec, score) for (q, _), heap in best.items() for score, vec in heap]
     yield pa.RecordBatch.from_arrays(
         [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
@@ -109,7 +123,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     smaller id; the result is exact.  Rows whose vector is null, zero or
     holds null or non-finite entries, or whose id is null, take no part.
     Vectors are compared with those of the same width.  A row is no candidate
-    for a query with its id; repeated rows are found once.
+    for a query with its id; repeated rows are found once, at their best score.
 
     Queries are packed into blocks and travel to the candidates in waves of
     bounded size; each task keeps k rows per query of the wave.
@@ -141,7 +155,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     for more in found[1:]:
         everything = everything.unionByName(more)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return everything.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(
+    return everything.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -46,6 +46,14 @@ def test_ties_go_to_the_smaller_id(spark):
     assert [r["vec_id"] for r in got] == [0, 1, 3, 4, 5]
 
 
+@pytest.mark.parametrize("block", [4, 2048])
+def test_copies_leave_room_for_other_neighbours(spark, block):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.01])] * 7 + [(i, [1.0, i / 10]) for i in range(2, 9)]
+    rows += [(8, [1.0, 0.05])] * 6  # one id with two vectors counts at the nearer one
+    got = nearest_vectors(spark.createDataFrame(rows, SCHEMA).coalesce(1), F.col("vec_id") == 0, block=block)
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == [1, 8, 2, 3, 4]
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
     rows = spark.createDataFrame([(1, [1.0], 5, 6), (2, [2.0], 5, 6)], SCHEMA + ", width int, id int")
