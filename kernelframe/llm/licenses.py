@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +96,6 @@ PLAIN_WORDS = {"python", "php", "ruby", "isc", "x11", "boost", "apache", "mit",
                "mit x11", "academic free", "open software", "common public", "general public", "perl artistic",
                "apache software", "python software foundation", "open font", "open database", "zlib libpng"}
 
-# Documents without any of these in them have no signature to find.
-GATE = (r"(?i)licen[cs]e|copyright|permi(?:ssion|tted).{1,3}(?:to|is).{1,3}|unencumbered|neither.{1,3}the.{1,3}name|public.{1,3}domain|creative.{1,3}commons|all.{1,3}rights|redistribut|software"
-        r"|(?<![0-9a-z\x{80}-\x{10FFFF}])(?:cc0?|[al]?gpl|gnu|mpl|epl|eupl|cddl|ofl|gfdl|odbl|odc|pddl|busl|sspl|ms)"
-        r"(?![0-9a-z\x{80}-\x{10FFFF}])")
-
 
 def signatures() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: lead word, pattern, label, confidence.
@@ -123,6 +119,24 @@ def signatures() -> list[tuple[str, str, str, float]]:
     return rules
 
 
+def gate() -> str:
+    """Pattern over raw text that holds wherever a phrase or a rule of signatures() does.
+
+    Each rule adds the name or sentence it starts with.  A name that needs
+    "license" or a version after it is asked for the start of these as well.
+    """
+    word = r"0-9a-zA-Z\x{80}-\x{10FFFF}"
+    alone, followed = {phrase for phrase, _ in PHRASES}, set()
+    for _, pattern, _, _ in signatures():
+        name, more, _ = pattern.split(" .{")[0].partition("(?: public)?")
+        (followed if more else alone).add(name)
+    keywords = [name + rf"(?:(?![{word}])|v?[0-9])" for name in alone]
+    keywords += [name + rf"[^{word}]*+(?:public|licen[cs]e|v|[0-9])" for name in followed - alone]
+    # By first letter, so that most words fail after a few comparisons.
+    letters = [f"{letter}(?:{'|'.join(k[1:] for k in same)})" for letter, same in groupby(sorted(keywords), lambda k: k[0])]
+    return rf"(?i)(?<![{word}])(?:{'|'.join(letters)})".replace(" ", f"(?:[^{word}]++)")
+
+
 def _alternatives(names: str) -> list[str]:
     """Split a pattern at its top-level bars."""
     parts, depth = [""], 0
@@ -164,7 +178,7 @@ def detect_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     New columns: ``n_words``, ``base`` (every place of a phrase in PHRASES:
     start word and label) and ``found`` (detections by the signatures: start
     and end word, label, score).  A document is searched only if it holds one
-    of the keywords in GATE, and a rule is tried only where its lead word
+    of the keywords in gate(), and a rule is tried only where its lead word
     stands.  Of the rules that match at a word, the first in order counts; a
     detection inside the interval of an earlier-ranked or longer one is dropped.
 
@@ -175,7 +189,7 @@ def detect_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     leads = sorted({rule[0] for rule in signatures()} | {phrase.split(" ")[0] for phrase, _ in PHRASES})
     text = F.coalesce(text_col, F.lit(""))
     n_words = F.regexp_count(text, F.lit(WORD.replace("a-z", "a-zA-Z"))).cast("long")
-    words = F.when(text.rlike(GATE), F.regexp_extract_all(lower_ascii(text), F.lit(f"({WORD})"), F.lit(1)))
+    words = F.when(text.rlike(gate()), F.regexp_extract_all(lower_ascii(text), F.lit(f"({WORD})"), F.lit(1)))
     marked = docs.withColumn("n_words", n_words).withColumn("_words", words).withColumn(
         "_at", F.filter(F.transform("_words", lambda w, i: F.when(w.isin(leads), i)), lambda i: i.isNotNull()))
     windows = marked.withColumn("_windows", F.transform("_at", lambda i: F.struct(

@@ -47,6 +47,16 @@ def test_signatures(spark):
     assert [[label for label, _ in rules] for _, _, rules in got] == list(cases.values())
 
 
+def test_names_and_notices_without_other_keywords(spark):
+    cases = {
+        "Released under Apache 2.0": "apache-2.0", "BSD 3-Clause": "bsd-3-clause", "Artistic 2.0": "artistic-2.0",
+        "Mozilla Public 2.0": "mpl-2.0", "NCSA": "ncsa", "GNU GPLv3": "gpl-3", "All\nrights  --  reserved": "proprietary",
+        "released into the public\r\n * domain": "public-domain", "Creative\nCommons Attribution 4.0": "cc-by-4.0",
+    }
+    got = found(spark, list(cases))
+    assert [[label for label, _ in rules] for _, _, rules in got] == [[label] for label in cases.values()]
+
+
 def test_contained_detections_are_dropped(spark):
     assert len(signatures()) > 200
     labels = [label for label, _ in found(spark, ["GNU General Public License version 3"])[0][2]]
