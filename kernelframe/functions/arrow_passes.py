@@ -20,6 +20,7 @@ Two kinds of pass exist:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +128,6 @@ def make_row_pass(bc, keep: list[str], outputs: list[tuple[str, str]], kind: str
                 continue
             gids = _col(batch, "gid").to_numpy(zero_copy_only=False)
             xs = ListColumn(_col(batch, "x"))
-            prev_kb = ListColumn(_col(batch, "kb")) if kind == "append_kernel" else None
             order, results = [], []
             for g, rows in iter_groups(gids):
                 X = xs.rows(rows)
@@ -136,11 +136,6 @@ def make_row_pass(bc, keep: list[str], outputs: list[tuple[str, str]], kind: str
                     results.append(decision_values(p, X))
                 elif kind == "features":
                     results.append(expand(p, X))
-                elif kind == "append_kernel":
-                    prev = prev_kb.rows(rows) if p.get("has_prev") else np.zeros((len(rows), 0))
-                    new = km.rbf(X, p["centers"], p["gamma"]) if p.get("centers") is not None \
-                        else np.zeros((len(rows), 0))
-                    results.append(np.hstack([prev, new]))
                 else:
                     j, dmin = km.nearest_centres(X, p["centers"])
                     results.append(np.column_stack([j, dmin]))
@@ -150,7 +145,7 @@ def make_row_pass(bc, keep: list[str], outputs: list[tuple[str, str]], kind: str
             if kind == "score":
                 S = np.vstack(results)
                 cols += [pa.array(S[:, j]) for j in range(len(outputs))]
-            elif kind in ("features", "append_kernel"):
+            elif kind == "features":
                 lengths = np.concatenate([np.full(r.shape[0], r.shape[1]) for r in results])
                 offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
                 np.cumsum(lengths, out=offsets[1:])
@@ -250,6 +245,29 @@ def _hinge_gradient(p, y, X, ex):
     return np.array([0]), row[None, :]
 
 
+def _squares(p, y, X, ex):
+    """Rows and the sum of squares of each feature."""
+    return np.array([0]), np.concatenate([[len(y)], np.einsum("ij,ij->j", X, X)])[None, :]
+
+
+def _hinge_path(p, y, X, ex):
+    """Rows, rounded hinge loss, errors and gradient at several points from w along a direction.
+
+    The loss is a parabola within ``bend`` below margin 1, so that it has a
+    gradient everywhere.  Scores are linear in the weights, so two of them per
+    row give every point.
+    """
+    at, along, bend = y * (X @ p["w"]), y * (X @ p["direction"]), p["bend"]
+    rows = []
+    for step in p["steps"]:
+        margin = at + step * along
+        short = np.maximum(1.0 - margin, 0.0)
+        loss = np.where(short < bend, short ** 2 / (2 * bend), short - bend / 2)
+        slope = np.minimum(short / bend, 1.0)
+        rows.append(np.concatenate([[len(y), loss.sum(), np.sum(margin <= 0)], -(slope * y) @ X]))
+    return np.arange(len(rows)), np.array(rows)
+
+
 def _greedy(p, y, X, ex):
     kc = km.rbf(X, p["candidates"], p["gamma"])
     first = np.sum(kc * kc, axis=0)
@@ -262,18 +280,16 @@ def _greedy(p, y, X, ex):
     return np.array([0]), np.concatenate([first, resid])[None, :]
 
 
-def _greedy_cached(p, y, X, ex):
-    """Sparse greedy scores reusing each row's stored kernel values to the basis."""
-    kc = km.rbf(X, p["candidates"], p["gamma"])
-    first = np.sum(kc * kc, axis=0)
-    b = p["z"].shape[0]
-    if b == 0:
-        resid = first
-    else:
-        KB = ex["kb"][:, :b]
-        R = KB @ p["z"] - kc
-        resid = np.sum(R * R, axis=0)
-    return np.array([0]), np.concatenate([first, resid])[None, :]
+def _residual_products(p, y, X, ex):
+    """Products of all pairs of candidates' residuals, one triangle of them.
+
+    A candidate's residual is what the basis leaves of its kernel value to a
+    row.  The row's values to the basis may come with it.
+    """
+    R = km.rbf(X, p["candidates"], p["gamma"])
+    if p["z"].shape[0]:
+        R -= (ex["kb"] if "kb" in ex else km.rbf(X, p["basis"], p["gamma"])) @ p["z"]
+    return np.arange(R.shape[1]), np.triu(R.T @ R)
 
 
 def _density_weighted(p, y, X, ex):
@@ -307,13 +323,65 @@ BLOCK_KERNELS = {
     "line_search": _line_search,
     "kmeans": _kmeans,
     "hinge_gradient": _hinge_gradient,
+    "hinge_path": _hinge_path,
+    "squares": _squares,
     "greedy": _greedy,
-    "greedy_cached": _greedy_cached,
+    "residual_products": _residual_products,
     "density": _density,
     "density_weighted": _density_weighted,
 }
 
 
+PARTIALS_SCHEMA = "gid long, key int, idx array<int>, val array<double>"
+
+
+def _sparse_batch(vectors) -> pa.RecordBatch:
+    """(gid, key, vector) triples as one batch of indices and values of the non-zero entries."""
+    gids, keys, indices, values = [], [], [], []
+    for gid, key, vector in vectors:
+        filled = np.flatnonzero(vector)
+        gids.append(gid)
+        keys.append(key)
+        indices.append(filled.astype(np.int32))
+        values.append(vector[filled])
+    offsets = pa.array(np.cumsum([0, *map(len, indices)]), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(gids, pa.int64()), pa.array(keys, pa.int32()), pa.ListArray.from_arrays(offsets, np.concatenate(indices)),
+         pa.ListArray.from_arrays(offsets, np.concatenate(values))], names=["gid", "key", "idx", "val"])
+
+
+def add_partials(batches, width: int) -> dict[tuple[int, int], np.ndarray]:
+    """Add up sparse partial vectors by (gid, key)."""
+    sums: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        gids, keys = (batch.column(c).to_pylist() for c in (0, 1))
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False))])
+        indices, values = (pc.list_flatten(batch.column(c)).to_numpy(zero_copy_only=False) for c in (2, 3))
+        for i, which in enumerate(zip(gids, keys)):
+            if which not in sums:
+                sums[which] = np.zeros(width)
+            part = slice(int(starts[i]), int(starts[i + 1]))
+            sums[which][indices[part]] += values[part]
+    return sums
+
+
+def sum_partials(partials: DataFrame, width: int, tasks: int) -> DataFrame:
+    """Add up partial vectors by (gid, key) in the cluster, whole vectors at a time.
+
+    Partials of very many tasks are first added within slices of the tasks, so
+    that no task receives more than about a thousand vectors per key.
+    """
+    def run(batches):
+        sums = add_partials(batches, width)
+        if sums:
+            yield _sparse_batch((gid, key, vector) for (gid, key), vector in sums.items())
+
+    if tasks > 1000:
+        sliced = partials.withColumn("slice", F.spark_partition_id() % (tasks // 1000 + 1))
+        partials = sliced.repartition("gid", "key", "slice").drop("slice").mapInArrow(run, PARTIALS_SCHEMA)
+    return partials.repartition("gid", "key").mapInArrow(run, PARTIALS_SCHEMA)
+
+
 def make_block_pass(bc, kind: str, width: int, extras: tuple[str, ...] = ()) -> Callable:
     """A mapInArrow function emitting one partial sum per (group, key) per task.
 
@@ -345,32 +413,27 @@ def make_block_pass(bc, kind: str, width: int, extras: tuple[str, ...] = ()) ->
                     acc[g][1] += M
                 else:
                     acc[g] = [keys, M.astype(np.float64, copy=True)]
-        if not acc:
-            return
-        gid_out, key_out, idx_lists, val_lists = [], [], [], []
-        for g, (keys, M) in acc.items():
-            for key, row in zip(keys, M):
-                nz = np.flatnonzero(row)
-                gid_out.append(g)
-                key_out.append(int(key))
-                idx_lists.append(nz.astype(np.int32))
-                val_lists.append(row[nz])
-        lengths = np.array([len(v) for v in idx_lists], dtype=np.int64)
-        offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
-        np.cumsum(lengths, out=offsets[1:])
-        flat_idx = np.concatenate(idx_lists) if idx_lists else np.zeros(0, dtype=np.int32)
-        flat_val = np.concatenate(val_lists) if val_lists else np.zeros(0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(gid_out, dtype=np.int64)), pa.array(np.array(key_out, dtype=np.int32)),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat_idx)),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat_val))],
-            names=["gid", "key", "idx", "val"])
+        if acc:
+            yield _sparse_batch((g, int(key), row) for g, (keys, M) in acc.items() for key, row in zip(keys, M))
     return run
 
 
 # Driver side -----------------------------------------------------------------------------
 
 
+_partitions: WeakKeyDictionary = WeakKeyDictionary()
+
+
+def remember_partitions(frame: DataFrame, n: int) -> DataFrame:
+    """Note how many partitions a frame was spread over, so that passes need not ask Spark."""
+    _partitions[frame] = n
+    return frame
+
+
+def known_partitions(frame: DataFrame) -> int | None:
+    return _partitions.get(frame)
+
+
 def params_nbytes(params) -> int:
     """Bytes of nested parameters; an array that several fits share counts once."""
     seen: dict[int, int] = {}
@@ -419,12 +482,12 @@ def broadcast_params(spark: SparkSession, params: dict, limit: int = BROADCAST_L
 
 
 def row_pass(frame: DataFrame, bc, keep: list[str], outputs: list[tuple[str, T.DataType]],
-             kind: str = "score", inputs: tuple[str, ...] = ()) -> DataFrame:
-    """Apply a row pass: ``frame`` needs gid and x plus the ``keep`` and ``inputs`` columns."""
+             kind: str = "score") -> DataFrame:
+    """Apply a row pass: ``frame`` needs gid and x plus the ``keep`` columns."""
     fields = [frame.schema[c] for c in keep]
     out_fields = [T.StructField(n, t, True) for n, t in outputs]
     schema = T.StructType(fields + out_fields)
-    needed = list(dict.fromkeys(["gid", "x"] + keep + list(inputs)))
+    needed = list(dict.fromkeys(["gid", "x"] + keep))
     return frame.select(*needed).mapInArrow(make_row_pass(bc, keep, outputs, kind), schema)
 
 
@@ -434,43 +497,38 @@ def block_sums(frame: DataFrame, bc, kind: str, width: int, n_values: int,
 
     ``n_values`` is the caller's bound on the numbers one partial holds; it
     is checked against the driver limit before any work starts.
-    ``partitions`` bounds the number of tasks (grouped frames hold the
-    default parallelism; twice that is assumed when it is not given).  When all
-    per-task partials together stay under the raw-collect limit they are
-    collected and added on the driver (one stage); otherwise Spark adds them
-    by (gid, key, position) in a shuffle, and the driver receives one sum.
+    ``partitions`` is the number of tasks, by default the number a grouped
+    frame was spread over.  When all per-task partials together stay under the
+    raw-collect limit they are collected and added on the driver (one stage);
+    otherwise, or when the number of tasks isn't known, Spark adds them by
+    (gid, key) first, and the driver receives one vector each.
     """
     if n_values > DRIVER_VALUES_LIMIT:
         raise ValueError(f"a pass would return {n_values} numbers to the driver "
                          f"(limit {DRIVER_VALUES_LIMIT}); split the groups into smaller waves")
-    schema = "gid long, key int, idx array<int>, val array<double>"
-    projected = frame.select("gid", "y", "x", *extras)
-    partials = projected.mapInArrow(make_block_pass(bc, kind, width, extras), schema)
+    tasks = partitions or known_partitions(frame)
+    partials = frame.select("gid", "y", "x", *extras).mapInArrow(make_block_pass(bc, kind, width, extras), PARTIALS_SCHEMA)
+    if tasks is None or tasks * n_values > RAW_PARTIALS_LIMIT:
+        partials = sum_partials(partials, width, tasks or default_parallelism(frame.sparkSession))
     out: dict[int, dict[int, np.ndarray]] = {}
-
-    def add(g: int, key: int, idx, val) -> None:
-        by_key = out.setdefault(g, {})
-        vec = by_key.get(key)
-        need = (max(idx) + 1) if idx else 0
-        if vec is None or len(vec) < need:
-            grown = np.zeros(max(need, width))
-            if vec is not None:
-                grown[:len(vec)] = vec
-            vec = grown
-            by_key[key] = vec
-        if idx:
-            np.add.at(vec, np.asarray(idx, dtype=np.int64), np.asarray(val, dtype=float))
-
-    if (partitions or 2 * default_parallelism(frame.sparkSession)) * n_values <= RAW_PARTIALS_LIMIT:
-        for r in partials.collect():
-            add(r["gid"], r["key"], r["idx"], r["val"])
-        return out
-    sums = (partials.select("gid", "key", F.explode(F.arrays_zip("idx", "val")).alias("e"))
-            .groupBy("gid", "key", F.col("e.idx").alias("pos")).agg(F.sum("e.val").alias("v")).toArrow())
-    gids, keys, pos, values = (sums[c].to_numpy() for c in ("gid", "key", "pos", "v"))
-    order = np.lexsort((keys, gids))
-    cuts = np.flatnonzero(np.diff(gids[order]) | np.diff(keys[order])) + 1
-    for rows in np.split(order, cuts):
-        if len(rows):
-            add(int(gids[rows[0]]), int(keys[rows[0]]), pos[rows].tolist(), values[rows])
+    for (gid, key), vector in add_partials(partials.toArrow().to_batches(), width).items():
+        out.setdefault(gid, {})[key] = vector
     return out
+
+
+def group_sums(frame: DataFrame, params: dict[int, dict], kind: str, width: int, sizes: dict[int, int],
+               extras: tuple[str, ...] = (), partitions: int | None = None) -> dict[int, dict[int, np.ndarray]]:
+    """Block sums of the groups in ``params``, in as few passes as the size limits allow.
+
+    ``sizes`` holds the numbers a pass returns per group.
+    """
+    partitions = partitions or known_partitions(frame)
+    sums: dict[int, dict[int, np.ndarray]] = {}
+    for wave in waves(params, sizes):
+        bc = broadcast_params(frame.sparkSession, {g: params[g] for g in wave})
+        try:
+            sums |= block_sums(frame.where(F.col("gid").isin(wave)), bc, kind, width, sum(sizes[g] for g in wave),
+                               extras, partitions)
+        finally:
+            bc.unpersist()
+    return sums

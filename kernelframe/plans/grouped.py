@@ -17,18 +17,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kernelframe.config import default_parallelism
+from kernelframe.functions.arrow_passes import remember_partitions
+
+
+# Stored bytes of input per partition of a grouped frame.
+PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Stored size of all tables a frame reads, which Spark knows without running it.
+
+    Rows that exist only in memory count as nothing.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < 1 << 62)
+
+
+def data_partitions(df: DataFrame, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Partitions to spread a frame over: in proportion to its input, and at least one per core."""
+    return max(-(-input_bytes(df) // partition_bytes), default_parallelism(df.sparkSession))
 
 
 def grouped_frame(rows: DataFrame, gid: str, y: str = "label", x: str = "features",
                   rid: str | None = None, partitions: int | None = None,
                   extra: tuple[str, ...] = ()) -> DataFrame:
-    """Project rows to ``gid, y, x[, rid]`` (plus ``extra``) and spread them evenly over partitions."""
+    """Project rows to ``gid, y, x[, rid]`` (plus ``extra``) and spread them evenly over partitions.
+
+    Their number follows the size of the input unless ``partitions`` sets it.
+    """
     cols = [F.col(gid).cast("long").alias("gid"), F.col(y).cast("double").alias("y"), F.col(x).alias("x")]
     if rid is not None:
         cols.append(F.col(rid).cast("long").alias("rid"))
     cols.extend(F.col(c) for c in extra)
-    n = partitions or default_parallelism(rows.sparkSession)
-    return rows.select(*cols).repartition(n)
+    n = partitions or data_partitions(rows)
+    return remember_partitions(rows.select(*cols).repartition(n), n)
 
 
 @contextmanager
