@@ -25,6 +25,14 @@ def lower_ascii(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that a frame doesn't have yet, whatever case it uses."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 class Scratch:
     """One run's intermediate tables in the cluster's shared checkpoint folder."""
 

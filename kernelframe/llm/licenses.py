@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from itertools import groupby
 
@@ -12,9 +13,6 @@ from kernelframe.llm.common import lower_ascii
 from kernelframe.sources.tables import read_table
 
 WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
-# Words a signature may span; windows of this size are cut at each lead word.
-SPAN = 16
-
 # Phrases reported wherever they stand: phrase and label.
 PHRASES = [
     ("gnu general public license", "gpl"),
@@ -137,6 +135,19 @@ def gate() -> str:
     return rf"(?i)(?<![{word}])(?:{'|'.join(letters)})".replace(" ", f"(?:[^{word}]++)")
 
 
+def spans() -> dict[str, int]:
+    """Most words that a rule or phrase can match, by lead word.
+
+    Each space of a pattern can stand between two words, and a gap of n
+    characters can hold a word in every second of them.
+    """
+    longest: dict[str, int] = {}
+    for lead, pattern in [(phrase.split(" ")[0], phrase) for phrase, _ in PHRASES] + [rule[:2] for rule in signatures()]:
+        gaps = sum(int(gap) // 2 for gap in re.findall(r"\.\{\d+,(\d+)\}", pattern))
+        longest[lead] = max(longest.get(lead, 0), pattern.count(" ") + 1 + gaps)
+    return longest
+
+
 def _alternatives(names: str) -> list[str]:
     """Split a pattern at its top-level bars."""
     parts, depth = [""], 0
@@ -183,18 +194,27 @@ def detect_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     detection inside the interval of an earlier-ranked or longer one is dropped.
 
     A null text has no words.  Everything happens within the row: nothing is
-    shuffled, and a detection is compared only with those that start at most
-    SPAN words before it, so time grows with a text's length.
+    shuffled.  Behind a lead word, as many words are read as its longest rule
+    can match, and a detection is compared only with those near enough to hold
+    it, so time grows with a text's length.
     """
-    leads = sorted({rule[0] for rule in signatures()} | {phrase.split(" ")[0] for phrase, _ in PHRASES})
+    longest = spans()
+    widest = max(longest.values())
     text = F.coalesce(text_col, F.lit(""))
     n_words = F.regexp_count(text, F.lit(WORD.replace("a-z", "a-zA-Z"))).cast("long")
     words = F.when(text.rlike(gate()), F.regexp_extract_all(lower_ascii(text), F.lit(f"({WORD})"), F.lit(1)))
     marked = docs.withColumn("n_words", n_words).withColumn("_words", words).withColumn(
-        "_at", F.filter(F.transform("_words", lambda w, i: F.when(w.isin(leads), i)), lambda i: i.isNotNull()))
+        "_at", F.filter(F.transform("_words", lambda w, i: F.when(w.isin(sorted(longest)), i)), lambda i: i.isNotNull()))
+
+    def span(lead: Column) -> Column:
+        """Words to read behind a lead word: few behind most, more where a rule has a gap."""
+        usual = sorted(longest.values())[len(longest) * 9 // 10]
+        return reduce(lambda c, long: c.when(lead == long, longest[long]), [w for w in longest if longest[w] > usual],
+                      F.when(F.lit(False), 0)).otherwise(usual)
+
     windows = marked.withColumn("_windows", F.transform("_at", lambda i: F.struct(
         i.alias("start"), F.get("_words", i).alias("lead"),
-        F.array_join(F.slice("_words", i + 1, SPAN), " ").alias("text"))))
+        F.array_join(F.slice("_words", i + 1, span(F.get("_words", i))), " ").alias("text"))))
 
     def phrase_at(window: Column) -> Column:
         label = reduce(lambda c, p: c.when(F.concat(window["text"], F.lit(" ")).startswith(p[0] + " "), F.lit(p[1])),
@@ -214,7 +234,7 @@ def detect_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ruled = windows.withColumn("base", base).withColumn("_hits", hits)
 
     def covered(hit: Column, i: Column) -> Column:
-        before = F.slice("_hits", F.greatest(i - SPAN + 1, F.lit(1)), F.least(i, F.lit(SPAN)))
+        before = F.slice("_hits", F.greatest(i - widest + 1, F.lit(1)), F.least(i, F.lit(widest)))
         return F.exists(before, lambda other: other["end"] >= hit["end"])
 
     found = F.transform(F.filter("_hits", lambda hit, i: ~covered(hit, i)), lambda hit: F.struct(

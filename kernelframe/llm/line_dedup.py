@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelframe.llm.common import Scratch, join_saved, lower_ascii
+from kernelframe.llm.common import Scratch, free_name, join_saved, lower_ascii
 from kernelframe.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\f\r"
@@ -40,6 +40,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     scratch = Scratch(docs.sparkSession, "line-dedup")
     kept = {"n_lines", "n_dropped"}
     docs = docs.select(*[c for c in docs.columns if c not in kept])
+    owner, dropped, stay = (free_name(docs, name) for name in ("_id", "_drops", "_kept"))
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.explode(F.split(text_col, "\n")).alias("line"))
     keyed = lines.where(F.length("line") >= min_chars).select("_id", line_key(F.col("line")).alias("key"))
@@ -48,21 +49,21 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     common = scratch.save(seen.groupBy("h1", "h2")
                           .agg(F.countDistinct("_id").alias("n_docs"), F.max("_id").alias("keeper"))
                           .where(F.col("n_docs") >= min_docs).drop("n_docs"), "common")
-    drops = scratch.save(join_saved(seen, common, ["h1", "h2"]).where(F.col("_id") != F.col("keeper"))
-                         .groupBy("_id").agg(F.collect_set(F.struct("h1", "h2")).alias("_drops")), "drops")
+    drops = scratch.save(join_saved(seen, common, ["h1", "h2"]).where(F.col("_id") != F.col("keeper")).groupBy("_id").agg(
+        F.collect_set(F.struct("h1", "h2")).alias(dropped)).withColumnRenamed("_id", owner), "drops")
 
     text = F.coalesce(text_col, F.lit(""))
     lines = F.split(text, "\n")
     stays = F.filter(lines, lambda line: (F.length(line) < min_chars)
-                     | ~F.array_contains("_drops", _digest(line_key(line))))
+                     | ~F.array_contains(dropped, _digest(line_key(line))))
     # The lists of dropped lines grow with the corpus, so they are never broadcast.
-    joined = docs.join(drops.hint("merge"), F.col(id_col) == F.col("_id"), "left").withColumn(
-        "_kept", F.when(F.col("_drops").isNotNull(), stays))
-    columns = [F.coalesce(F.array_join("_kept", "\n"), text).alias(c) if c == text_col else F.col(c)
+    joined = docs.join(drops.hint("merge"), F.col(id_col) == F.col(owner), "left").withColumn(
+        stay, F.when(F.col(dropped).isNotNull(), stays))
+    columns = [F.coalesce(F.array_join(stay, "\n"), text).alias(c) if c == text_col else F.col(c)
                for c in docs.columns]
     n_lines = F.size(lines).cast("long")
     return joined.select(*columns, n_lines.alias("n_lines"),
-                         F.coalesce(n_lines - F.size("_kept"), F.lit(0)).cast("long").alias("n_dropped"))
+                         F.coalesce(n_lines - F.size(stay), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,25 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _recompute(survives: np.ndarray, q_unit: np.ndarray, unit: np.ndarray, ids: np.ndarray, k: int):
+    """(query, cosine, id) of each query's k best ids among its surviving pairs, one query at a time.
+
+    Where very many vectors are equal, all of them survive; then only one
+    query's pairs are in memory, and the smaller ids win.
+    """
+    for i in np.flatnonzero(survives.any(axis=1)).tolist():
+        pos = np.flatnonzero(survives[i])
+        scores = (unit[pos] * q_unit[i]).sum(axis=1)
+        taken = set()
+        for j in np.lexsort((ids[pos], -scores)).tolist():
+            vec = int(ids[pos[j]])
+            if vec not in taken:
+                taken.add(vec)
+                yield i, float(scores[j]), vec
+            if len(taken) == k:
+                break
+
+
 def _search(batches, k: int):
     """Keep, per query, the k best ids of all tiles a task sees, and return them at its end.
 
@@ -89,9 +108,8 @@ def _search(batches, k: int):
             floor = np.partition(lower, -k, axis=1)[:, -k] if len(firsts) > k else np.full(len(q_ids), -np.inf)
             heaps = [best.setdefault((int(q), row["width"]), []) for q in q_ids]
             known = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-            at, pos = np.nonzero((near + error >= np.maximum(floor, known)[:, None]) & np.isfinite(near))
-            scores = (q_unit[at] * unit[pos]).sum(axis=1)
-            for i, score, vec in zip(at.tolist(), scores.tolist(), ids[pos].tolist()):
+            survives = (near + error >= np.maximum(floor, known)[:, None]) & np.isfinite(near)
+            for i, score, vec in _recompute(survives, q_unit, unit, ids, k):
                 heap, entry = heaps[i], (score, -vec)
                 if len(heap) == k and entry <= heap[0]:
                     continue
@@ -142,6 +160,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
         size += values
 
     candidates = pack_blocks(rows.select(*narrow), block)
+    if len(waves) > 1:
+        candidates = scratch.save(candidates, "candidates")
     found = []
     for i, wave in enumerate(waves):
         if not wave:

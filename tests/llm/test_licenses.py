@@ -57,6 +57,18 @@ def test_names_and_notices_without_other_keywords(spark):
     assert [[label for label, _ in rules] for _, _, rules in got] == [[label] for label in cases.values()]
 
 
+def test_notices_in_their_usual_sentences(spark):
+    cases = {
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote": "bsd-3-clause",
+        "Neither the name of a b c d e f g h i j k l m n o p q r s t u v w x y z 1 2 3 4 may be used to endorse": "bsd-3-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "This software is provided 'as-is', without any express or implied warranty.": "zlib",
+    }
+    got = found(spark, list(cases))
+    assert all(label in [name for name, _ in rules] for (_, _, rules), label in zip(got, cases.values()))
+
+
 def test_contained_detections_are_dropped(spark):
     assert len(signatures()) > 200
     labels = [label for label, _ in found(spark, ["GNU General Public License version 3"])[0][2]]

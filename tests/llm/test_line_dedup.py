@@ -59,3 +59,11 @@ def test_very_long_text(spark):
     rows = [(i, "\n".join(lines if i == 0 else lines[i::50])) for i in range(5)]
     got = {r["doc_id"]: r["n_dropped"] for r in result(spark, rows, min_docs=2)}
     assert got == {0: 1600, 1: 0, 2: 0, 3: 0, 4: 0}
+
+
+def test_any_other_columns_stay(spark):
+    line = "A sentence that stands in each of these documents, as it is."
+    rows = [(i, line, i, "a", "b", 7) for i in range(6)]
+    got = result(spark, rows, "doc_id long, text string, _id long, _drops string, _Kept string, d int")
+    assert {r["doc_id"]: (r["text"], r["_id"], r["_drops"], r["_Kept"], r["d"]) for r in got} == {
+        i: (line if i == 5 else "", i, "a", "b", 7) for i in range(6)}

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kernelframe.llm.nearest_vectors import nearest_vectors
+from kernelframe.llm.nearest_vectors import _recompute, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -54,6 +55,18 @@ def test_copies_leave_room_for_other_neighbours(spark, block):
     assert [r["vec_id"] for r in got.orderBy("rank").collect()] == [1, 8, 2, 3, 4]
 
 
+def test_equal_vectors_take_bounded_memory():
+    """A tile in which every pair ties is compared one query at a time."""
+    n = 2048
+    unit, ids = np.full((n, 64), 0.125), np.arange(n)[::-1].copy()
+    tracemalloc.start()
+    found = list(_recompute(np.ones((n, n), bool), unit, unit, ids, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20 and len(found) == 5 * n
+    assert [vec for _, _, vec in found[:5]] == [0, 1, 2, 3, 4]
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
     rows = spark.createDataFrame([(1, [1.0], 5, 6), (2, [2.0], 5, 6)], SCHEMA + ", width int, id int")
