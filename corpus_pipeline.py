@@ -40,9 +40,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates."""
+    """Keep the smallest id of each group of near-duplicates, and one row of it where it was loaded repeatedly."""
     groups = simhash_groups(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "keep-one")
+    kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "keep-one")
+    loaded = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    again = Scratch(spark, "loaded-again").save(loaded.select("doc_id"), "ids")
+    if again.isEmpty():
+        return kept
+    once = join_saved(kept, again, "doc_id").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return join_saved(kept, again, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,10 +57,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add to each document how many copies the training mix takes; those with none go."""
-    taken = mix_sources(docs).where(F.col("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = Scratch(spark, "mix").save(taken, "copies")
-    return join_saved(docs, copies, "doc_id")
+    """Add to each document how many copies the training mix takes; those with none go.
+
+    Documents without an id are taken once.
+    """
+    taken = mix_sources(docs.where(F.col("doc_id").isNotNull())).where(F.col("copies") > 0)
+    copies = Scratch(spark, "mix").save(taken.groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
+    docs = docs.drop("copies")
+    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("copies", F.lit(1).cast("long"))
+    return join_saved(docs, copies, "doc_id").unionByName(unnamed)
 
 
 STAGES = [
