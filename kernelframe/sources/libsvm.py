@@ -4,13 +4,13 @@ A LIBSVM line is ``label index:value index:value ...`` with 1-based,
 strictly ascending indices; absent entries are 0.  Lines arrive in a table
 with one text line per row, possibly re-delivered (same ``line_id``, later
 ``loaded_at``) and with exact repeated rows.  Parsing is one pass of built-in
-expressions; choosing the latest good version of a line is a keyed
-aggregation that Spark combines map-side before the shuffle.
+expressions over lines spread by ``line_id``; removing copies and choosing the
+latest good version of a line both work on that spread, without another shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kernelframe.config import new_work_dir, shuffle_partitions
@@ -48,11 +48,11 @@ def parse_libsvm_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     indices, entry_values and error.  Error rows have null label and entries.
     """
     ds = datasets.select("dataset_id", "n_features", "label_scheme")
-    # Parsing is CPU-bound: the de-duplicating shuffle keeps the session's full
-    # shuffle parallelism (an explicit count is not coalesced away), and the
-    # de-duplication itself reuses that partitioning.
+    # Parsing is CPU-bound: the shuffle keeps the session's full parallelism (an
+    # explicit count is not coalesced away).  Being by line_id alone, it serves
+    # the de-duplication and every later choice among a line's versions.
     base = (lines.select("line_id", "loaded_at", "dataset_id", "file_name", "line_no", "text")
-            .repartition(shuffle_partitions(lines.sparkSession), "line_id", "loaded_at")
+            .repartition(shuffle_partitions(lines.sparkSession), "line_id")
             .dropDuplicates(["line_id", "loaded_at"])
             .withColumn("clean", clean_line(F.col("text")))
             .where(F.col("clean") != "")
@@ -120,8 +120,8 @@ def read_libsvm(lines: DataFrame, datasets: DataFrame) -> DataFrame:
 def latest_good_versions(parsed: DataFrame) -> DataFrame:
     """For each line_id, its latest-loaded error-free version.
 
-    A ``max_by`` aggregation: partial results are combined inside each task,
-    so a hot line_id or dataset never gathers its rows in one place.
+    A ``max_by`` aggregation: parsed lines are spread by line_id already, and
+    stored ones are combined inside each task before they are shuffled.
     """
     cols = [c for c in parsed.columns if c != "line_id"]
     return (parsed.where(F.col("error").isNull())
@@ -132,8 +132,13 @@ def latest_good_versions(parsed: DataFrame) -> DataFrame:
 
 def libsvm_examples(parsed: DataFrame, datasets: DataFrame) -> DataFrame:
     """Typed example table: latest good version per line, labels mapped to -1/+1."""
+    return signed_examples(latest_good_versions(parsed), datasets)
+
+
+def signed_examples(latest: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Example table of lines that are already the latest good versions."""
     ds = datasets.select("dataset_id", "label_scheme")
-    return (latest_good_versions(parsed)
+    return (latest
             .join(ds, "dataset_id", "left")
             .withColumn("label", F.when((F.col("label_scheme") == ZERO_ONE) & (F.col("label") == 0.0),
                                         F.lit(-1.0)).otherwise(F.col("label")))
@@ -187,14 +192,18 @@ def run_libsvm_ingest(lines: DataFrame, datasets: DataFrame, out_dir: str) -> Da
 
     Writes ``examples`` and ``quarantine`` below ``out_dir`` and returns the
     written example table, so later steps start from the files, not from
-    the parsing lineage.  Lines are parsed once, into a table that both read;
-    a re-run over the same input produces the same tables.
+    the parsing lineage.  Lines are parsed once, into a table that both read
+    and that says which version of a line counts; a re-run over the same input
+    produces the same tables.
     """
-    parsed = parse_libsvm_lines(lines, datasets)
+    good_and_new = Window.partitionBy("line_id").orderBy(F.col("error").isNotNull(), F.desc_nulls_last("loaded_at"))
+    parsed = parse_libsvm_lines(lines, datasets).withColumn(
+        "is_latest", F.col("error").isNull() & (F.row_number().over(good_and_new) == 1))
     parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
     parsed = lines.sparkSession.read.schema(parsed.schema).parquet(f"{out_dir}/parsed")
     write_partitioned(libsvm_quarantine(parsed), f"{out_dir}/quarantine", "dataset_id")
-    return write_partitioned(libsvm_examples(parsed, datasets), f"{out_dir}/examples", "dataset_id", "split")
+    latest = parsed.where("is_latest").drop("is_latest")
+    return write_partitioned(signed_examples(latest, datasets), f"{out_dir}/examples", "dataset_id", "split")
 
 
 # Jobs over a data folder --------------------------------------------------------------

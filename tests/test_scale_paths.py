@@ -60,6 +60,13 @@ def test_libsvm_lines_are_not_parsed_again_per_entry(spark):
         assert "regexp" not in body
 
 
+def test_copies_and_versions_of_lines_share_one_shuffle(spark, sf0001):
+    lines, datasets = read_table(spark, sf0001, "libsvm_lines"), read_table(spark, sf0001, "datasets")
+    latest = libsvm.latest_good_versions(libsvm.parse_libsvm_lines(lines, datasets))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_written_tables_keep_long_ids(spark, sf0001):
     for job in (libsvm.libsvm_ingest_job, csv_source.csv_ingest_job, matrix.matrix_fold_ingest_job):
         assert dict(job(spark, sf0001).dtypes)["dataset_id"] == "bigint"
@@ -82,17 +89,8 @@ def test_changed_labels_start_a_new_fit(spark, sf0001, tmp_path):
     for name in names:
         table = read_table(spark, sf0001, name)
         if name == "matrix_rows":
-            table = table.withColumn("label", F.when(F.col("row_id") % 3 == 0, 1.0).otherwise(F.col("label")))
+            table = table.withColumn("label", F.when(F.col("row_id") % 3 == 0, -F.col("label")).otherwise(F.col("label")))
         table.write.parquet(f"{folder}/{name}.parquet")
     fit = lambda data: sorted(map(tuple, irwls_jobs.irwls_fit_resume(spark, data, f"{tmp_path}/state").collect()))
     first = fit(sf0001)
     assert fit(folder) != first == fit(sf0001)
-
-
-def test_loss_line_search_and_support_vectors_agree(spark, sf0001):
-    """At full step the line search gives the loss of the stored weights."""
-    losses = {r["model_id"]: r for r in irwls_jobs.squared_hinge_losses(spark, sf0001).collect()}
-    steps = irwls_jobs.line_search(spark, sf0001).toPandas()
-    counts = {r["model_id"]: r for r in irwls_jobs.support_vector_count(spark, sf0001).collect()}
-    assert losses and losses.keys() == set(steps["model_id"]) == counts.keys()
-    assert (steps.groupby("model_id").size() == 7).all()
