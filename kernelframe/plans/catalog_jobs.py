@@ -11,7 +11,7 @@ from kernelframe.operators.scoring import score_examples
 from kernelframe.operators.upsert import merge_batch, read_latest
 from kernelframe.sources import csv as csv_source
 from kernelframe.sources import libsvm as libsvm_source
-from kernelframe.sources.tables import read_table, write_partitioned
+from kernelframe.sources.tables import read_table, state_dir, write_partitioned
 
 KERNEL_KINDS = ("irwls", "kernel_sgd", "hybrid_sgd")
 NEEDS_LINEAR = ("hybrid_sgd", "linear_svm", "logistic")
@@ -91,21 +91,22 @@ def apply_daily_batches(lines: DataFrame, datasets: DataFrame, out_dir: str) ->
     parsed, their good versions are upserted by line_id (latest loaded_at
     wins, and a merge writes the day's own rows only), error
     versions go to that day's quarantine folder, and the day is appended to
-    the log.  A rerun skips logged days;
-    a day interrupted before its log entry is applied again with the same
-    result, so no batch is lost or counted twice.  Because the latest version
-    wins, the final table does not depend on the order of the days.
+    the log with a digest of its lines.  A rerun skips days whose lines haven't
+    changed since; a day that was interrupted, or got more lines, is applied
+    again and replaces itself, so no line is lost or counted twice.  Because the
+    latest version wins, the final table does not depend on the order of the days.
     """
     spark = lines.sparkSession
     table = f"{out_dir}/examples"
     log = f"{out_dir}/applied_batches"
     day = F.to_date(F.col("loaded_at"))
-    days = sorted(r["d"] for r in lines.select(day.alias("d")).distinct().collect())
+    digest = F.sum(F.xxhash64("line_id", "loaded_at", "dataset_id", "text").cast("decimal(38,0)")).cast("string")
+    days = sorted(tuple(r) for r in lines.where(F.col("loaded_at").isNotNull()).groupBy(day).agg(digest).collect())
     done = set()
     if path_exists(spark, log):
-        done = {r["day"] for r in spark.read.parquet(log).collect()}
-    for d in days:
-        if d in done:
+        done = {tuple(r) for r in spark.read.schema("day date, lines string").parquet(log).collect()}
+    for d, content in days:
+        if (d, content) in done:
             continue
         start = F.lit(d).cast("timestamp")
         in_day = (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 DAY"))
@@ -113,16 +114,20 @@ def apply_daily_batches(lines: DataFrame, datasets: DataFrame, out_dir: str) ->
         merge_batch(libsvm_source.libsvm_examples(parsed, datasets), table, d.isoformat())
         (libsvm_source.libsvm_quarantine(parsed).write.mode("overwrite")
          .parquet(f"{out_dir}/quarantine/day={d.isoformat()}"))
-        spark.createDataFrame([(d,)], "day date").write.mode("append").parquet(log)
+        spark.createDataFrame([(d, content)], "day date, lines string").write.mode("append").parquet(log)
         parsed.unpersist()
     schema = libsvm_source.libsvm_examples(libsvm_source.parse_libsvm_lines(lines, datasets), datasets).schema
     return read_latest(spark, table, schema, ["line_id"], "loaded_at")
 
 
 def example_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every day's LIBSVM lines as an upsert batch into a fresh example table."""
+    """Apply every day's LIBSVM lines as an upsert batch into the folder's example table.
+
+    Started again over the same folder, it applies only days that are new or
+    were not finished.
+    """
     return apply_daily_batches(read_table(spark, data_dir, "libsvm_lines"), read_table(spark, data_dir, "datasets"),
-                               new_work_dir(spark, "example_upsert"))
+                               state_dir(spark, data_dir, "example_upsert", "libsvm_lines", ("datasets",)))
 
 
 def phase_timing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,14 @@ inference and lets Parquet prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kernelframe.config import checkpoint_root
+
 _L = T.LongType()
 _I = T.IntegerType()
 _D = T.DoubleType()
@@ -68,6 +73,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def state_dir(spark: SparkSession, data_dir: str, job: str, growing: str, fixed: tuple[str, ...]) -> str:
+    """Shared folder in which a job over a growing table finds what it did before.
+
+    It stays the same while files are added to ``growing``.  If that table's
+    oldest file or anything of the ``fixed`` tables is written anew, the job
+    gets another folder and starts afresh.  Only file names and times are read.
+    """
+    def files(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name).select(
+            F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file"))
+
+    parts = [data_dir.rstrip("/"), files(growing).agg(F.min("file").cast("string")).first()[0]]
+    parts += [files(name).agg(F.array_sort(F.collect_set("file")).cast("string")).first()[0] for name in fixed]
+    digest = hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/kernelframe/{job}-{digest}"
+
+
 def write_partitioned(df: DataFrame, path: str, *by: str) -> DataFrame:
     """Write a table in folders by the given columns and return it read back.
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kernelframe.config import new_work_dir
 from kernelframe.functions import arrow_passes as ap
 from kernelframe.functions.columns import normalized_split
 from kernelframe.operators import metrics
@@ -24,7 +23,7 @@ from kernelframe.operators.kernels import _width_ok
 from kernelframe.operators.models import collect_model_params, model_bases
 from kernelframe.operators.upsert import merge_batch, read_latest
 from kernelframe.sources import libsvm as libsvm_source
-from kernelframe.sources.tables import SCHEMAS, read_table, write_partitioned
+from kernelframe.sources.tables import SCHEMAS, read_table, state_dir, write_partitioned
 
 # Files a micro-batch takes at most, unless the caller sets another number.
 FILES_PER_TRIGGER = 1000
@@ -67,7 +66,7 @@ def run_libsvm_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str) -
 
 def stream_libsvm_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous LIBSVM ingest; the final table equals a batch ingest of everything seen."""
-    return run_libsvm_ingest_stream(spark, data_dir, new_work_dir(spark, "stream_libsvm_ingest"))
+    return run_libsvm_ingest_stream(spark, data_dir, state_dir(spark, data_dir, "stream_libsvm_ingest", "libsvm_lines", ("datasets",)))
 
 
 def run_kernel_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def run_kernel_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str)
 
 def stream_kernel_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous scoring of arriving LIBSVM examples with the saved IRWLS models."""
-    return run_kernel_scoring_stream(spark, data_dir, new_work_dir(spark, "stream_kernel_scoring"))
+    return run_kernel_scoring_stream(spark, data_dir, state_dir(spark, data_dir, "stream_kernel_scoring", "libsvm_lines", ("datasets", "models", "model_centers")))
 
 
 def _landed_scores(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -157,7 +156,7 @@ def run_windowed_evaluation_stream(spark: SparkSession, data_dir: str, out_dir:
 
 def stream_windowed_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily windowed evaluation of the scored-row stream with a one-day allowance for late rows."""
-    return run_windowed_evaluation_stream(spark, data_dir, new_work_dir(spark, "stream_windowed_evaluation"))
+    return run_windowed_evaluation_stream(spark, data_dir, state_dir(spark, data_dir, "stream_windowed_evaluation", "scored_rows", ("models",)))
 
 
 SCORED_COLUMNS = ["score_id", "model_id", "split", "label", "score", "scored_at", "received_at"]
@@ -191,4 +190,4 @@ def run_scored_rows_sink(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 
 def stream_scored_rows_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the scored-row stream into a clean table and a quarantine."""
-    return run_scored_rows_sink(spark, data_dir, new_work_dir(spark, "stream_scored_rows_sink"))
+    return run_scored_rows_sink(spark, data_dir, state_dir(spark, data_dir, "stream_scored_rows_sink", "scored_rows", ("models",)))

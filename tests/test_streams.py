@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kernelframe.config import new_work_dir
-from kernelframe.sources.tables import read_table
+from kernelframe.plans import catalog_jobs
+from kernelframe.sources.libsvm import libsvm_ingest_job
+from kernelframe.sources.tables import read_table, state_dir
 from kernelframe.streaming import jobs
 
 TABLES = ["datasets", "models", "model_centers", "libsvm_lines", "scored_rows"]
@@ -49,3 +51,22 @@ def test_sink_keeps_every_clean_event(spark, layouts):
     clean = rows.join(schemes, "model_id").where(fits & F.col("score").isNotNull() & ~F.isnan("score"))
     landed = jobs.run_scored_rows_sink(spark, layouts[1], new_work_dir(spark, "stream"))
     assert landed.count() == clean.count()
+
+
+@pytest.mark.parametrize("job", [catalog_jobs.example_upsert_job, jobs.stream_libsvm_ingest])
+def test_jobs_go_on_where_they_stopped(spark, layouts, tmp_path, job):
+    """A second run over the same folder finds the state of the first and adds what arrived since."""
+    folder, lines = str(tmp_path), read_table(spark, layouts[0], "libsvm_lines")
+    days = [r["d"] for r in lines.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").limit(3).collect()]
+    lines = lines.where(F.to_date("loaded_at").isin(days))
+    read_table(spark, layouts[0], "datasets").write.parquet(f"{folder}/datasets.parquet")
+    lines.where("line_id % 2 = 0").coalesce(1).write.parquet(f"{folder}/libsvm_lines.parquet")
+    where = lambda: state_dir(spark, folder, "job", "libsvm_lines", ("datasets",))
+    before, first = where(), {key(r) for r in job(spark, folder).collect()}
+    assert {key(r) for r in job(spark, folder).collect()} == first
+    lines.where("line_id % 2 = 1").coalesce(1).write.mode("append").parquet(f"{folder}/libsvm_lines.parquet")
+    both = {key(r) for r in job(spark, folder).collect()}
+    assert where() == before and first < both
+    assert both == {key(r) for r in libsvm_ingest_job(spark, folder).collect()}
+    read_table(spark, layouts[0], "datasets").write.mode("overwrite").parquet(f"{folder}/datasets.parquet")
+    assert where() != before
