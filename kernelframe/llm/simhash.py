@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +20,12 @@ CHUNK = 1 << 16
 # are linked through shared neighbours, which never compares pairs.
 PAIRWISE = 32
 
+# Index keys: every set of four byte positions whose numbers XOR to 0.  Any two
+# positions lie outside three of these sets together, any one outside seven.
+BYTE_SETS = [s for s in combinations(range(8), 4) if s[0] ^ s[1] ^ s[2] ^ s[3] == 0]
+# Postings that two fingerprints surely share if they differ in one or two bits.
+MIN_SHARED = {1: 7, 2: 3}
+
 # Row b: the eight bits of byte b, lowest first.
 BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
 
@@ -63,18 +68,21 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
-def _byte_keys(fingerprint: Column, max_bits: int) -> Column:
-    """Posting keys: sets of byte positions with the bytes found there.
-
-    The eight positions are cut into max_bits + 2 blocks.  At most max_bits
-    of them differ within a link, so some two blocks agree entirely.
-    """
-    blocks = [sum(0xFF << 8 * int(i) for i in part) for part in np.array_split(np.arange(8), max_bits + 2)]
-    masks = [_signed(a | b) for a, b in combinations(blocks, 2)]
+def _byte_keys(fingerprint: Column) -> Column:
+    """Posting keys: each set of byte positions with the bytes found there."""
+    masks = [_signed(sum(0xFF << 8 * i for i in positions)) for positions in BYTE_SETS]
     return F.array(*[F.struct(F.lit(i).alias("slot"), fingerprint.bitwiseAND(F.lit(m)).alias("key"))
                      for i, m in enumerate(masks)])
 
 
+def frequent_pairs(postings: DataFrame, min_shared: int) -> DataFrame:
+    """(a, b) of all fingerprints a < b that meet in at least ``min_shared`` postings."""
+    lists = postings.groupBy("slot", "key").agg(F.collect_list("fingerprint").alias("others"))
+    met = lists.select("others", F.explode("others").alias("a")).select(
+        "a", F.explode(F.filter("others", lambda other: other > F.col("a"))).alias("b"))
+    return met.groupBy("a", "b").agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared).select("a", "b")
+
+
 def _neighbour_keys(fingerprint: Column, max_bits: int) -> Column:
     """Keys that two fingerprints share exactly if they differ in at most max_bits bits.
 
@@ -89,14 +97,6 @@ def _neighbour_keys(fingerprint: Column, max_bits: int) -> Column:
     return F.array(*[F.struct(F.lit(slot).alias("slot"), key.alias("key")) for slot, key in keys])
 
 
-def _close(a: Column, b: Column, max_bits: int) -> Column:
-    """Tally the bytes two fingerprints share by position, then count differing bits."""
-    diff = a.bitwiseXOR(b)
-    shared = reduce(lambda x, y: x + y, [
-        (diff.bitwiseAND(F.lit(_signed(0xFF << 8 * i))) == 0).cast("int") for i in range(8)])
-    return (shared >= 8 - max_bits) & (F.bit_count(diff) <= max_bits)
-
-
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, pairwise: int = PAIRWISE,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked by at most ``max_bits`` (0 to 2) differing bits.
@@ -106,7 +106,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, p
     and are linked like any others.  Rows without an id take part, but can't
     name a group that has other rows; repeated rows are returned repeated.
 
-    Equal fingerprints are merged first, so exact copies cost one entry.
+    Equal fingerprints are merged first, so exact copies cost one entry.  An
+    index lists fingerprints by the bytes at four positions; pairs that meet
+    in as many postings as a link guarantees have their bits compared.  A
+    pair with a long posting in common is found through shared neighbours.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
@@ -118,27 +121,22 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, p
             "doc_id", "fingerprint", "component_id")
 
     fp = F.col("fingerprint")
-    named = distinct.where(F.col("rep").isNotNull())
-    postings = named.select("fingerprint", "rep", F.explode(_byte_keys(fp, max_bits)).alias("k")).select(
-        "fingerprint", "rep", "k.*")
+    postings = distinct.select("fingerprint", F.explode(_byte_keys(fp)).alias("k")).select("fingerprint", "k.*")
     sizes = scratch.save(postings.groupBy("slot", "key").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
     shared = join_saved(postings, sizes, ["slot", "key"])
+    links = frequent_pairs(shared.where(F.col("n") <= pairwise), MIN_SHARED[max_bits]).where(
+        F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
 
-    entry = F.struct("fingerprint", "rep")
-    lists = shared.where(F.col("n") <= pairwise).groupBy("slot", "key").agg(F.collect_list(entry).alias("others"))
-    pairs = lists.select("others", F.explode("others").alias("one")).select("one", F.explode(F.filter(
-        "others", lambda other: (other["fingerprint"] > F.col("one.fingerprint"))
-        & _close(F.col("one.fingerprint"), other["fingerprint"], max_bits))).alias("other"))
-    links = pairs.select(F.col("one.rep").alias("a"), F.col("other.rep").alias("b"))
-
-    crowded = scratch.save(shared.where(F.col("n") > pairwise).select("fingerprint", "rep").distinct(), "crowded")
-    around = crowded.select("rep", F.explode(_neighbour_keys(fp, max_bits)).alias("k")).groupBy("k").agg(
-        F.collect_list("rep").alias("reps")).where(F.size("reps") > 1)
-    links = links.unionByName(around.select(F.explode("reps").alias("a"), F.array_min("reps").alias("b")))
+    crowded = scratch.save(shared.where(F.col("n") > pairwise).select("fingerprint").distinct(), "crowded")
+    around = crowded.select("fingerprint", F.explode(_neighbour_keys(fp, max_bits)).alias("k")).groupBy("k").agg(
+        F.collect_list("fingerprint").alias("near")).where(F.size("near") > 1)
+    links = links.unionByName(around.select(F.explode("near").alias("a"), F.array_min("near").alias("b")))
 
     found = connected_components(links, scratch)
-    groups = scratch.save(distinct.join(found, F.col("rep") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "rep").alias("component_id")), "groups")
+    linked = scratch.save(distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "rep", F.coalesce("component", "fingerprint").alias("component")), "linked")
+    lowest = scratch.save(linked.groupBy("component").agg(F.min("rep").alias("component_id")), "lowest")
+    groups = scratch.save(join_saved(linked, lowest, "component").select("fingerprint", "component_id"), "groups")
     return join_saved(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,8 @@ from kernelframe.functions.columns import uniform
 from kernelframe.llm.common import Scratch, join_saved
 from kernelframe.sources.tables import read_table
 
-# Steps per unit of log odds in the histogram that locates each source's cut.
-STEPS = 64
-FIRST, LAST = -1_000_000, 1_000_000
+# Filling a source ends when this share of its target, or less, is open.
+TOLERANCE = 0.002
 
 
 def source_targets(sizes: DataFrame, weights=(5, 2, 1), max_repeats: float = 3.0) -> DataFrame:
@@ -23,7 +24,8 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), max_repeats: float = 3.0
     of weight, the sources at their limit come first, so running sums find
     them at once.  Only one row per source is sorted.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"),
+                                          F.count("*").alias("n_docs"))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), turn % len(weights))
     limit = F.col("source_size") * max_repeats
@@ -38,7 +40,7 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), max_repeats: float = 3.0
     rest = F.sum("source_size").over(everything) - F.sum(F.when(F.col("full"), F.col("limit")).otherwise(0.0)).over(everything)
     open_weight = F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(everything)
     target = F.when(F.col("full"), F.col("limit")).otherwise(rest * F.col("weight") / open_weight)
-    return full.select("source", "source_size", "mean_size", target.alias("target"))
+    return full.select("source", "source_size", "mean_size", "n_docs", target.alias("target"))
 
 
 def pareto_rank(draw: Column, chance: Column) -> Column:
@@ -47,61 +49,87 @@ def pareto_rank(draw: Column, chance: Column) -> Column:
     return F.log(draw / (1 - draw)) - F.log(chance / (1 - chance))
 
 
+def take_in_order(ranked: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
+    """Which documents fill the ``extra`` words of each source, in the order of their ranks.
+
+    Returns (key, fits) per source; ``fits`` lists (room, after, stop): a
+    document is taken if it has at most ``room`` words and ranks beyond
+    ``after`` and before ``stop`` in one of them.
+
+    A source takes documents until the next doesn't fit.  That one is passed
+    over, and those behind it that fit the room left are gone through in the
+    same way, until the room is small.  Each pass finds all sources' ends
+    from the words per step of rank; as steps are narrower in larger sources,
+    both the steps and the rows of the last one stay few.
+    """
+    room = scratch.save(sources.select("key", F.col("extra").alias("room"), F.lit(float("-inf")).alias("after"),
+                                       (F.col("target") * TOLERANCE).alias("enough")).where("room > enough"), "room-0")
+    fits = []
+    while not room.isEmpty():
+        n = len(fits)
+        left = join_saved(ranked, room, "key").where(
+            (F.col("size") > 0) & (F.col("size") <= F.col("room")) & (F.col("rank") > F.col("after")))
+        running = Window.partitionBy("key").orderBy("step")
+        steps = left.groupBy("key", "step").agg(F.sum("size").alias("words"), F.first("room").alias("room")).withColumn(
+            "reached", F.sum("words").over(running))
+        ends = scratch.save(steps.where(F.col("reached") > F.col("room")).groupBy("key").agg(
+            F.min("step").alias("end"), F.min(F.col("reached") - F.col("words")).alias("before")), f"ends-{n}")
+        in_order = Window.partitionBy("key").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
+        last = join_saved(left, ends, "key").where(F.col("step") == F.col("end")).withColumn(
+            "reached", F.col("before") + F.sum("size").over(in_order))
+        fitting = F.col("reached") <= F.col("room")
+        found = last.groupBy("key").agg(
+            F.min(F.when(~fitting, F.col("rank"))).alias("stop"),
+            F.coalesce(F.max(F.when(fitting, F.col("reached"))), F.first("before")).alias("reached"))
+        done = scratch.save(room.join(found, "key", "left"), f"fits-{n}")
+        fits.append(done.select("key", F.struct("room", "after", F.coalesce("stop", F.lit(float("inf"))).alias("stop")).alias("fit")))
+        room = scratch.save(done.where(F.col("stop").isNotNull()).select(
+            "key", (F.col("room") - F.col("reached")).alias("room"), F.col("stop").alias("after"), "enough").where(
+            "room > enough"), f"room-{n + 1}")
+    empty = sources.select("key", F.lit(None).cast("struct<room:double,after:double,stop:double>").alias("fit"))
+    return reduce(DataFrame.unionByName, fits, empty).groupBy("key").agg(F.collect_list("fit").alias("fits"))
+
+
 def mix_sources(docs: DataFrame, weights=(5, 2, 1), max_repeats: int = 3, seed: int = 17,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Decide how many copies of each document a mix of the sources takes.
 
     Returns (doc_id, source, size, source_size, target, copies, taken) per
     row; size is the number of words, taken is copies times size.  Reruns give
-    the same result, as draws depend on the seed and the id only.
+    the same result, as draws depend on the seed and the id only (without an
+    id, on the text).
 
     A source wanted ``e`` times over gets floor(e) certain copies of each
     document.  The remaining words come from one more copy of some documents:
-    these are ranked by their Pareto odds and taken until the words are
-    reached.  Longer documents have lower inclusion odds, so that a sample
-    holds more different documents; those above a fiftieth of the target are
-    decided first, and shorter ones fill up the rest.
+    these are ranked by their Pareto odds and taken while they fit.  Longer
+    documents have lower inclusion odds, so that a sample holds more
+    different documents.
 
     A null text has size 0; null sources form one source; repeated rows are
-    drawn alike.  The cut is located in a histogram, so that only the
-    documents in the cut's own step are sorted, however large a source is.
+    drawn alike.
     """
     scratch = Scratch(docs.sparkSession, "source-mix")
     size = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"[^\x20\x09-\x0D]++")).cast("long")
+    identity = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))
     sizes = scratch.save(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                     size.alias("size")), "sizes")
-    targets = source_targets(sizes, weights, float(max_repeats))
-    certain = F.least(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(max_repeats))
-    targets = targets.withColumn("certain", F.coalesce(F.when(F.col("source_size") > 0, certain), F.lit(0))).withColumn(
-        "extra", F.greatest(F.col("target") - F.col("certain") * F.col("source_size"), F.lit(0.0)))
-    targets = scratch.save(targets.withColumn("_key", F.coalesce("source", F.lit(""))).withColumn(
-        "_null", F.col("source").isNull()).drop("source"), "targets")
-
-    keyed = sizes.withColumn("_key", F.coalesce("source", F.lit(""))).withColumn("_null", F.col("source").isNull())
-    share = F.coalesce(F.col("extra") / F.when(F.col("source_size") > 0, F.col("source_size")), F.lit(0.0))
+                                     size.alias("size"), uniform(seed, identity).alias("draw")), "sizes")
+    # Null and the empty string are different sources, so keys mark which one they stand for.
+    key = F.when(F.col("source").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), "source")).alias("key")
+    certain = F.coalesce(F.least(F.floor(F.col("target") / F.nullif("source_size", F.lit(0)) + 1e-9), F.lit(max_repeats)), F.lit(0))
+    targets = scratch.save(
+        source_targets(sizes, weights, float(max_repeats)).withColumn("certain", certain).select(
+            key, "source_size", "mean_size", "n_docs", "target", "certain",
+            F.greatest(F.col("target") - F.col("certain") * F.col("source_size"), F.lit(0.0)).alias("extra")), "targets")
+
+    share = F.coalesce(F.col("extra") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     lean = 2 / (1 + F.col("size") / F.greatest("mean_size", F.lit(1.0)))
-    long = F.col("size") > F.col("target") / 50
-    ranked = join_saved(keyed, targets, ["_key", "_null"]).withColumn(
-        "rank", pareto_rank(uniform(seed, F.col("doc_id")), F.when(long, share).otherwise(share * lean))).withColumn(
-        "step", F.when(long & (F.col("rank") < 0), FIRST).when(long, LAST)
-        .otherwise(F.floor(F.col("rank") * STEPS)).cast("long"))
-
-    steps = ranked.where(F.col("extra") > 0).groupBy("_key", "_null", "step").agg(F.sum("size").alias("words"), F.first("extra").alias("extra"))
-    running = Window.partitionBy("_key", "_null").orderBy("step")
-    cuts = scratch.save(
-        steps.withColumn("before", F.sum("words").over(running) - F.col("words"))
-        .where(F.col("before") < F.col("extra")).groupBy("_key", "_null")
-        .agg(F.max("step").alias("cut"), F.max("before").alias("before")), "cuts")
-    placed = join_saved(ranked, cuts, ["_key", "_null"], "left")
-    columns = ["doc_id", "source", "size", "source_size", "target"]
-    clear = placed.where(F.col("cut").isNull() | (F.col("step") != F.col("cut"))).select(
-        *columns, (F.col("certain") + F.coalesce((F.col("step") < F.col("cut")).cast("int"), F.lit(0))).alias("copies"))
-    order = Window.partitionBy("_key", "_null").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    reached = F.col("before") + F.sum("size").over(order) - F.col("size") / 2
-    edge = placed.where(F.col("step") == F.col("cut")).withColumn("more", (reached <= F.col("extra")).cast("int")).select(
-        *columns, (F.col("certain") + F.col("more")).alias("copies"))
-    return clear.unionByName(edge).withColumn("copies", F.col("copies").cast("long")).withColumn(
-        "taken", F.col("copies") * F.col("size"))
+    ranked = join_saved(sizes.select("*", key), targets, "key").withColumn("rank", pareto_rank(F.col("draw"), share * lean))
+    ranked = scratch.save(ranked.withColumn("step", F.floor(F.col("rank") * F.sqrt("n_docs"))), "ranked")
+    fits = scratch.save(take_in_order(ranked.select("key", "size", "rank", "step"), targets, scratch), "fits")
+    more = F.exists("fits", lambda fit: (F.col("size") <= fit["room"]) & (F.col("rank") > fit["after"])
+                    & (F.col("rank") < fit["stop"]))
+    return join_saved(ranked, fits, "key").withColumn("copies", (F.col("certain") + more.cast("int")).cast("long")).select(
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

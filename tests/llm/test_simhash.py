@@ -4,6 +4,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from kernelframe.llm import simhash as module
 from kernelframe.llm.common import Scratch
@@ -61,6 +62,26 @@ def test_groups_match_brute_force(spark, monkeypatch, max_bits, pairwise):
     assert got == slow_groups(prints, max_bits)
 
 
+def test_pairs_to_compare_share_all_but_the_bytes_that_links_may_change(spark):
+    rng = random.Random(8)
+    prints = [int.from_bytes(bytes(rng.choice(b"ab") for _ in range(8)), "little") for _ in range(60)]
+    prints = sorted(set(prints))
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    postings = table.select("fingerprint", F.explode(module._byte_keys(F.col("fingerprint"))).alias("k")).select(
+        "fingerprint", "k.*")
+    for max_bits, min_shared in module.MIN_SHARED.items():
+        same = lambda a, b: sum(x == y for x, y in zip(a.to_bytes(8), b.to_bytes(8)))
+        want = {(a, b) for a in prints for b in prints if a < b and same(a, b) >= 8 - max_bits}
+        assert {tuple(r) for r in module.frequent_pairs(postings, min_shared).collect()} == want
+
+
+def test_a_row_without_an_id_links_others(spark, monkeypatch):
+    table = spark.createDataFrame([(4, 0b11), (None, 0b1111), (2, 0b111111), (None, 1 << 40)], "doc_id long, fingerprint long")
+    monkeypatch.setattr(module, "simhash", lambda *_: table)
+    got = {r["fingerprint"]: r["component_id"] for r in simhash_groups(table).collect()}
+    assert got == {0b11: 2, 0b1111: 2, 0b111111: 2, 1 << 40: None}
+
+
 def test_copies_nulls_and_repeats(spark):
     text = "the quick brown fox jumps over the lazy dog and runs away"
     rows = [(5, text, 1), (3, text.upper(), 2), (9, None, 3), (8, "", 4), (2, "something else entirely, you see", 5),
