@@ -224,6 +224,23 @@ def evaluation_report(clean: DataFrame, keys: list[str]) -> DataFrame:
                     F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("auc_hard")).alias("auc_hard")))
 
 
+def best_thresholds(val: DataFrame, keys: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
+    """Per group: the score that separates the classes best when rows at or above it count as positive.
+
+    Returns keys, threshold and auc_hard, the highest (TPR + TNR) / 2; ties go
+    to the higher score.  Both are null for a one-class group.  Thresholds are
+    compared by whole numbers, so rounding can't decide between them.
+    """
+    wide = "decimal(38,0)"
+    cc = cumulative_counts(val, keys, buckets)
+    tp, fp = F.col("p_above") + F.col("p"), F.col("n_above") + F.col("n")
+    gain = tp.cast(wide) * F.col("n_neg").cast("decimal(19,0)") - fp.cast(wide) * F.col("n_pos").cast("decimal(19,0)")
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
+    hard = (tp / F.col("n_pos") + 1.0 - fp / F.col("n_neg")) / 2.0
+    best = cc.groupBy(*keys).agg(F.max(F.when(both, F.struct(gain.alias("gain"), "score", hard.alias("auc_hard")))).alias("best"))
+    return best.select(*keys, F.col("best.score").alias("threshold"), F.col("best.auc_hard").alias("auc_hard"))
+
+
 def labelled_scores(scored: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Adapt (label -1/+1, score) rows of a trainer for the metrics above."""
     return scored.withColumn("positive", F.col("label") > 0).withColumn("threshold", F.lit(float(threshold)))

@@ -100,6 +100,35 @@ SELECT g.model_id, g.split, g.n_rows, CAST(auc.n_pos AS BIGINT) AS n_pos, CAST(a
 FROM g JOIN auc ON g.model_id = auc.model_id AND g.split = auc.split
 """
 
+DECISION_THRESHOLD_SQL = """
+WITH d AS (SELECT score_id, any_value(model_id) AS model_id, any_value(lower(trim(split))) AS split,
+                  any_value(label) AS label, any_value(score) AS score
+           FROM scored_rows GROUP BY score_id),
+c AS (SELECT d.model_id, d.split, d.score, d.label = 1 AS positive FROM d JOIN models m ON d.model_id = m.model_id
+      WHERE d.label IS NOT NULL AND d.score IS NOT NULL AND NOT isnan(d.score)
+        AND ((m.label_scheme = 'signed' AND d.label IN (-1, 1)) OR (m.label_scheme = 'zero_one' AND d.label IN (0, 1)))),
+v AS (SELECT model_id, score, count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n
+      FROM c WHERE split = 'val' GROUP BY model_id, score),
+r AS (SELECT model_id, score, sum(p) OVER down AS tp, sum(n) OVER down AS fp,
+             sum(p) OVER (PARTITION BY model_id) AS n_pos, sum(n) OVER (PARTITION BY model_id) AS n_neg
+      FROM v WINDOW down AS (PARTITION BY model_id ORDER BY score DESC)),
+t AS (SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY tp * n_neg - fp * n_pos DESC, score DESC) AS place FROM r),
+b AS (SELECT model_id, CASE WHEN n_pos > 0 AND n_neg > 0 THEN score END AS threshold,
+             CASE WHEN n_pos > 0 AND n_neg > 0 THEN (tp / n_pos + 1 - fp / n_neg) / 2 END AS val_auc_hard
+      FROM t WHERE place = 1),
+e AS (SELECT b.model_id, b.threshold, b.val_auc_hard,
+             count(*) FILTER (c.positive AND c.score >= b.threshold) AS n_tp,
+             count(*) FILTER (NOT c.positive AND c.score >= b.threshold) AS n_fp,
+             count(*) FILTER (NOT c.positive AND c.score < b.threshold) AS n_tn,
+             count(*) FILTER (c.positive AND c.score < b.threshold) AS n_fn
+      FROM b LEFT JOIN c ON c.model_id = b.model_id AND c.split = 'test' GROUP BY ALL)
+SELECT model_id, threshold, val_auc_hard,
+       CASE WHEN threshold IS NOT NULL THEN n_tp END AS n_tp, CASE WHEN threshold IS NOT NULL THEN n_fp END AS n_fp,
+       CASE WHEN threshold IS NOT NULL THEN n_tn END AS n_tn, CASE WHEN threshold IS NOT NULL THEN n_fn END AS n_fn,
+       CASE WHEN n_tp + n_fn > 0 AND n_tn + n_fp > 0 THEN (n_tp / (n_tp + n_fn) + n_tn / (n_tn + n_fp)) / 2 END AS test_auc_hard
+FROM e
+"""
+
 PREDICT_CLASS_SQL = """
 WITH d AS (SELECT score_id, any_value(model_id) AS model_id, any_value(score) AS score
            FROM scored_rows GROUP BY score_id)
@@ -170,3 +199,27 @@ def score_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (clean.where(F.col("split") == "test")
             .join(calibration.score_probabilities(bucketed, curve), ["model_id", "score"], "left")
             .select("score_id", "model_id", "score", "probability"))
+
+
+def decision_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threshold of each model that separates its validation rows best, and the errors it makes on test rows.
+
+    Rows at or above the threshold count as positive.  Models whose
+    validation rows lack a class get nulls.  Writes the thresholds.
+    """
+    path = f"{new_work_dir(spark, 'decision_threshold')}/thresholds"
+    clean = _clean(spark, data_dir)
+    best = metrics.best_thresholds(clean.where(F.col("split") == "val"), ["model_id"]).withColumnRenamed(
+        "auc_hard", "val_auc_hard")
+    best.write.parquet(path)
+    best = spark.read.schema(best.schema).parquet(path)
+    above, positive = F.col("score") >= F.col("cut"), F.col("positive")
+    cells = {"n_tp": positive & above, "n_fp": ~positive & above, "n_tn": ~positive & ~above, "n_fn": positive & ~above}
+    tested = clean.where(F.col("split") == "test").join(
+        F.broadcast(best.select("model_id", F.col("threshold").alias("cut"))), "model_id").groupBy("model_id").agg(
+        *[F.count_if(cell).alias(name) for name, cell in cells.items()])
+    counts = [F.when(F.col("threshold").isNotNull(), F.coalesce(name, F.lit(0))).alias(name) for name in cells]
+    rates = (F.col("n_tp") / F.nullif(F.col("n_tp") + F.col("n_fn"), F.lit(0))
+             + F.col("n_tn") / F.nullif(F.col("n_tn") + F.col("n_fp"), F.lit(0))) / 2.0
+    return best.join(tested, "model_id", "left").select("model_id", "threshold", "val_auc_hard", *counts).withColumn(
+        "test_auc_hard", rates)
