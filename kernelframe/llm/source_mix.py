@@ -90,6 +90,21 @@ def take_in_order(ranked: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
     return reduce(DataFrame.unionByName, fits, empty).groupBy("key").agg(F.collect_list("fit").alias("fits"))
 
 
+def closing_documents(drawn: DataFrame, sources: DataFrame) -> DataFrame:
+    """The document that closes each source: (key, last), with last its rank and size, or null.
+
+    Where no further document fits but much is still open, as in sources of a
+    few long documents, one that is too long may end nearer to the target.
+    """
+    left = drawn.groupBy("key").agg((F.first("extra") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("open"),
+                                    (F.first("target") * TOLERANCE).alias("enough")).where("open > enough")
+    # Rows of equal rank and size are loaded repeatedly and drawn together.
+    nearer = drawn.where(~F.col("more") & (F.col("size") > 0)).join(left, "key").where(F.col("size") < 2 * F.col("open")).groupBy(
+        "key", "rank", "size", "open").agg(F.sum("size").alias("words")).where(F.col("words") < 2 * F.col("open"))
+    last = nearer.groupBy("key").agg(F.min(F.struct(F.abs(F.col("words") - F.col("open")).alias("off"), "rank", "size")).alias("best"))
+    return sources.select("key").join(last, "key", "left").select("key", F.struct("best.rank", "best.size").alias("last"))
+
+
 def mix_sources(docs: DataFrame, weights=(5, 2, 1), max_repeats: int = 3, seed: int = 17,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Decide how many copies of each document a mix of the sources takes.
@@ -101,7 +116,8 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), max_repeats: int = 3, seed:
 
     A source wanted ``e`` times over gets floor(e) certain copies of each
     document.  The remaining words come from one more copy of some documents:
-    these are ranked by their Pareto odds and taken while they fit.  Longer
+    these are ranked by their Pareto odds and taken while they fit; one that
+    doesn't may close a source if that ends nearer to the target.  Longer
     documents have lower inclusion odds, so that a sample holds more
     different documents.
 
@@ -128,7 +144,10 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), max_repeats: int = 3, seed:
     fits = scratch.save(take_in_order(ranked.select("key", "size", "rank", "step"), targets, scratch), "fits")
     more = F.exists("fits", lambda fit: (F.col("size") <= fit["room"]) & (F.col("rank") > fit["after"])
                     & (F.col("rank") < fit["stop"]))
-    return join_saved(ranked, fits, "key").withColumn("copies", (F.col("certain") + more.cast("int")).cast("long")).select(
+    drawn = join_saved(ranked, fits, "key").withColumn("more", more).drop("fits")
+    last = scratch.save(closing_documents(drawn, targets), "last")
+    more = F.col("more") | F.coalesce(F.struct("rank", "size") == F.col("last"), F.lit(False))
+    return join_saved(drawn, last, "key").withColumn("copies", (F.col("certain") + more.cast("int")).cast("long")).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -67,3 +67,12 @@ def test_odd_tables(spark):
     rows = [(1, "a b", "s", 7)] * 3 + [(None, "c d", None, 8)]
     got = mix_sources(spark.createDataFrame(rows, SCHEMA + ", size int")).collect()
     assert len(got) == 4 and {r["size"] for r in got} == {2}
+
+
+def test_a_longer_document_closes_a_source_that_it_brings_nearer(spark):
+    """Source a is asked for 2.25 times its words: 4 of 16 are open, and no document has fewer than 5."""
+    rows = [(i, "w " * n, "a") for i, n in enumerate((5, 5, 6))] + [(10 + i, "w " * 10, "b") for i in range(4)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA), weights=(36, 20)).collect()
+    taken = lambda source: sum(r["taken"] for r in got if r["source"] == source)
+    assert {round(r["target"], 6) for r in got} == {36.0, 20.0}
+    assert taken("a") == 37 and taken("b") == 20
