@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kernelframe.config import new_work_dir
 from kernelframe.functions import arrow_passes as ap
 from kernelframe.functions import kernel_math as km
-from kernelframe.plans import greedy
+from kernelframe.plans import greedy, kmeans
 from kernelframe.plans.baselines import SVM_BEND, SVM_REG, fit_linear_svm
 from kernelframe.plans.grouped import data_partitions, grouped_frame
 from kernelframe.plans.kmeans import distinct_vectors, random_starts
@@ -60,6 +60,20 @@ def test_passes_are_split_at_the_limits(spark, monkeypatch):
     assert all(parts[g][0].tolist() == whole[g][0].tolist() for g in (1, 2, 3))
 
 
+def test_restarts_are_fitted_a_few_at_a_time(spark, monkeypatch):
+    """What the driver holds doesn't grow with the number of runs."""
+    rng = np.random.default_rng(8)
+    frame = _frame(spark, {1: (rng.normal(size=(60, 2)), np.ones(60))})
+    together = kmeans.fit_kmeans(frame, {1: 3}, seed=2, runs=6)[1]
+    held, assign = [], kmeans._assign_pass
+    monkeypatch.setattr(kmeans, "_assign_pass", lambda frame, state, stride: held.append(
+        sum(C.size for runs in state.values() for C in runs.values())) or assign(frame, state, stride))
+    monkeypatch.setattr(ap, "WAVE_VALUES", 24)
+    apart = kmeans.fit_kmeans(frame, {1: 3}, seed=2, runs=6)[1]
+    assert max(held) == 12
+    assert apart.run == together.run and apart.centers == pytest.approx(together.centers)
+
+
 @pytest.mark.parametrize("cached", [False, True])
 def test_greedy_scores_follow_their_definition(spark, monkeypatch, cached):
     """Every logged score is that of a direct calculation against the basis of its round."""
