@@ -20,6 +20,15 @@ def merge_batch(batch: DataFrame, table: str, batch_id) -> None:
     batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
+def merge_days(rows: DataFrame, table: str, by: str) -> None:
+    """Add the batches of many days in one pass, each in a folder named for its value of ``by``.
+
+    Days merged again replace themselves; other days stay as they are.
+    """
+    (rows.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(table))
+
+
 def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], order: str) -> DataFrame:
     """The row of each key with the greatest ``order``; no rows if nothing was merged yet."""
     if not path_exists(spark, table):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kernelframe.config import new_work_dir, path_exists
 from kernelframe.operators.models import distinct_centers
 from kernelframe.operators.scoring import score_examples
-from kernelframe.operators.upsert import merge_batch, read_latest
+from kernelframe.operators.upsert import merge_days, read_latest
 from kernelframe.sources import csv as csv_source
 from kernelframe.sources import libsvm as libsvm_source
 from kernelframe.sources.tables import read_table, state_dir, write_partitioned
@@ -84,37 +84,54 @@ def batch_scoring_job(spark: SparkSession, data_dir: str, model_dir: str | None
     return write_partitioned(scored, f"{out_dir}/scores", "model_id")
 
 
+# Lines of the days that are parsed and merged in one pass.
+LINES_TOGETHER = 20_000_000
+
+
 def apply_daily_batches(lines: DataFrame, datasets: DataFrame, out_dir: str) -> DataFrame:
     """Merge each UTC day of loaded lines into the example table at ``out_dir``.
 
-    For each day not yet in the applied-batch log: the day's lines are
-    parsed, their good versions are upserted by line_id (latest loaded_at
-    wins, and a merge writes the day's own rows only), error
-    versions go to that day's quarantine folder, and the day is appended to
-    the log with a digest of its lines.  A rerun skips days whose lines haven't
-    changed since; a day that was interrupted, or got more lines, is applied
-    again and replaces itself, so no line is lost or counted twice.  Because the
-    latest version wins, the final table does not depend on the order of the days.
+    The days not yet in the applied-batch log are taken in order, many at a
+    time where they are small, so that a long backlog costs a few passes and
+    not one for each day.  Their lines are parsed, each day's good versions
+    are upserted by line_id (latest loaded_at wins, and a merge writes the
+    days' own rows only), error versions go to the day's quarantine folder,
+    and the days are appended to the log with a digest of their lines.  A rerun
+    skips days whose lines haven't changed since; a day that was interrupted,
+    or got more lines, is applied again and replaces itself, so no line is lost
+    or counted twice.  Because the latest version wins, the final table does not
+    depend on the order of the days.
     """
     spark = lines.sparkSession
     table = f"{out_dir}/examples"
     log = f"{out_dir}/applied_batches"
     day = F.to_date(F.col("loaded_at"))
     digest = F.sum(F.xxhash64("line_id", "loaded_at", "dataset_id", "text").cast("decimal(38,0)")).cast("string")
-    days = sorted(tuple(r) for r in lines.where(F.col("loaded_at").isNotNull()).groupBy(day).agg(digest).collect())
+    days = sorted(tuple(r) for r in lines.where(F.col("loaded_at").isNotNull()).groupBy(day).agg(
+        digest, F.count(F.lit(1))).collect())
     done = set()
     if path_exists(spark, log):
         done = {tuple(r) for r in spark.read.schema("day date, lines string").parquet(log).collect()}
-    for d, content in days:
+    passes: list[list[tuple]] = []
+    n_lines = 0
+    for d, content, n in days:
         if (d, content) in done:
             continue
-        start = F.lit(d).cast("timestamp")
-        in_day = (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 DAY"))
-        parsed = libsvm_source.parse_libsvm_lines(lines.where(in_day), datasets).persist()
-        merge_batch(libsvm_source.libsvm_examples(parsed, datasets), table, d.isoformat())
-        (libsvm_source.libsvm_quarantine(parsed).write.mode("overwrite")
-         .parquet(f"{out_dir}/quarantine/day={d.isoformat()}"))
-        spark.createDataFrame([(d, content)], "day date, lines string").write.mode("append").parquet(log)
+        if not passes or n_lines + n > LINES_TOGETHER:
+            passes.append([])
+            n_lines = 0
+        passes[-1].append((d, content))
+        n_lines += n
+    for batches in passes:
+        taken = [d for d, _ in batches]
+        within = (F.col("loaded_at") >= F.lit(taken[0]).cast("timestamp")) & (
+            F.col("loaded_at") < F.lit(taken[-1]).cast("timestamp") + F.expr("INTERVAL 1 DAY"))
+        parsed = libsvm_source.parse_libsvm_lines(lines.where(within & day.isin(taken)), datasets).withColumn(
+            "day", day).persist()
+        latest = libsvm_source.latest_good_versions(parsed, "day")
+        merge_days(libsvm_source.signed_examples(latest, datasets).withColumn("batch", day), table, "batch")
+        merge_days(libsvm_source.libsvm_quarantine(parsed).withColumn("day", day), f"{out_dir}/quarantine", "day")
+        spark.createDataFrame(batches, "day date, lines string").write.mode("append").parquet(log)
         parsed.unpersist()
     schema = libsvm_source.libsvm_examples(libsvm_source.parse_libsvm_lines(lines, datasets), datasets).schema
     return read_latest(spark, table, schema, ["line_id"], "loaded_at")

@@ -94,3 +94,22 @@ def test_changed_labels_start_a_new_fit(spark, sf0001, tmp_path):
     fit = lambda data: sorted(map(tuple, irwls_jobs.irwls_fit_resume(spark, data, f"{tmp_path}/state").collect()))
     first = fit(sf0001)
     assert fit(folder) != first == fit(sf0001)
+
+
+def test_a_backlog_of_days_takes_few_passes(spark, monkeypatch, tmp_path):
+    datasets = spark.createDataFrame([(1, 5, "signed", "libsvm")],
+                                     "dataset_id long, n_features int, label_scheme string, file_format string")
+    versions = [(i % 4, 1, "a/train/x.svm", i % 4, f"1 1:{i}" if i % 3 else "bad", f"2025-01-{i + 1:02d}") for i in range(12)]
+    lines = spark.createDataFrame(versions, "line_id long, dataset_id long, file_name string, line_no long, text string, "
+                                            "loaded_at string").withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+    parsed, parse = [], libsvm.parse_libsvm_lines
+    monkeypatch.setattr(libsvm, "parse_libsvm_lines", lambda *given: parsed.append(1) or parse(*given))
+    passes = []
+    for most in (20_000_000, 5):
+        monkeypatch.setattr(catalog_jobs, "LINES_TOGETHER", most)
+        parsed.clear()
+        table = catalog_jobs.apply_daily_batches(lines, datasets, f"{tmp_path}/{most}")
+        assert {r["line_id"]: r["entry_values"] for r in table.collect()} == {0: [8.0], 1: [5.0], 2: [10.0], 3: [11.0]}
+        assert spark.read.parquet(f"{tmp_path}/{most}/quarantine").count() == 4
+        passes.append(len(parsed) - 1)
+    assert passes == [1, 3]
