@@ -74,6 +74,21 @@ def test_restarts_are_fitted_a_few_at_a_time(spark, monkeypatch):
     assert apart.run == together.run and apart.centers == pytest.approx(together.centers)
 
 
+def test_greedy_products_come_in_waves(spark, monkeypatch, tmp_path):
+    """A pass returns the products of a few groups only, and the picks stay the same."""
+    rng = np.random.default_rng(4)
+    rows = [(g, i, 1.0, rng.normal(size=2).tolist()) for g in (1, 2, 3) for i in range(30)]
+    train = spark.createDataFrame(rows, "dataset_id long, example_id long, label double, features array<double>")
+    picks = lambda name: sorted((r["dataset_id"], r["basis_id"], r["example_id"]) for r in greedy.select_basis(
+        train, dict.fromkeys((1, 2, 3), (4, 0.5)), 1.0, 7, False, f"{tmp_path}/{name}").collect())
+    together, returned, passed = picks("together"), [], ap.waves
+    monkeypatch.setattr(ap, "waves", lambda params, sizes: passed(params, sizes, max_values=500))
+    squares = greedy._residual_products
+    monkeypatch.setattr(greedy, "_residual_products", lambda rows, params, *more: returned.append(len(params)) or squares(
+        rows, params, *more))
+    assert picks("apart") == together and set(returned) == {1}
+
+
 @pytest.mark.parametrize("cached", [False, True])
 def test_greedy_scores_follow_their_definition(spark, monkeypatch, cached):
     """Every logged score is that of a direct calculation against the basis of its round."""
