@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kernelframe.config import new_work_dir
 from kernelframe.functions import arrow_passes as ap
 from kernelframe.functions import kernel_math as km
-from kernelframe.plans import greedy, kmeans
+from kernelframe.plans import fold_jobs, greedy, kmeans
 from kernelframe.plans.baselines import SVM_BEND, SVM_REG, fit_linear_svm
 from kernelframe.plans.grouped import data_partitions, grouped_frame
 from kernelframe.plans.kmeans import distinct_vectors, random_starts
@@ -89,6 +89,21 @@ def test_greedy_products_come_in_waves(spark, monkeypatch, tmp_path):
     assert picks("apart") == together and set(returned) == {1}
 
 
+def test_grid_points_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    X = {g: rng.normal(size=(40, 2)) for g in (1, 2)}
+    frame = _frame(spark, {g: (x, np.sign(x[:, 0])) for g, x in X.items()})
+    params, bases = dict.fromkeys(X, {"sigma": 1.0, "c_param": 10.0}), {g: x[:5] for g, x in X.items()}
+    points = [(0.5, 1.0), (1.0, 0.1), (1.0, 1.0)]
+    passes, block_sums = [], ap.block_sums
+    monkeypatch.setattr(ap, "block_sums", lambda *given, **more: passes.append(1) or block_sums(*given, **more))
+    together = fold_jobs._irwls_grid(frame, params, bases, points)
+    assert len(passes) == 2 * max(f.rounds for fits in together.values() for f in fits.values()) - 1
+    for point in points:
+        alone = fold_jobs._irwls_grid(frame, params, bases, [point])[point]
+        assert all(together[point][g].beta == pytest.approx(alone[g].beta) for g in bases)
+
+
 @pytest.mark.parametrize("cached", [False, True])
 def test_greedy_scores_follow_their_definition(spark, monkeypatch, cached):
     """Every logged score is that of a direct calculation against the basis of its round."""
