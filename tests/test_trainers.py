@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kernelframe.config import new_work_dir
 from kernelframe.functions import arrow_passes as ap
 from kernelframe.functions import kernel_math as km
+from kernelframe.functions.vectors import unpacked, vector_column
 from kernelframe.plans import fold_jobs, greedy, kmeans
 from kernelframe.plans.baselines import SVM_BEND, SVM_REG, fit_linear_svm
 from kernelframe.plans.grouped import data_partitions, grouped_frame
@@ -181,3 +182,17 @@ def test_linear_svm_reaches_the_least_loss(spark):
     w = fit_linear_svm(_frame(spark, {1: (X, y)}), {1: 2, 7: 2})
     grid = min(loss(np.array([a, b])) for a in np.linspace(-3, 3, 121) for b in np.linspace(-3, 3, 121))
     assert loss(w[1]) <= grid + 1e-4 and w[7].tolist() == [0.0, 0.0]
+
+
+def test_wide_sparse_vectors_stay_small_and_whole(spark):
+    rng = np.random.default_rng(4)
+    wide = [np.where(rng.random(3000) < 0.01, rng.normal(size=3000), 0.0).tolist() for _ in range(20)]
+    vectors = wide + [[0.0, -0.0, 0.0], [1.0, 0.0, 2.0], [0.0] * 4, []]
+    rows = spark.createDataFrame([(i // 20, i, 1.0, v) for i, v in enumerate(vectors)],
+                                 "g long, i long, label double, features array<double>")
+    frame = grouped_frame(rows, "g", rid="i", partitions=2)
+    assert frame.agg(F.max(F.size("x.entries"))).first()[0] < 100
+    back = frame.select("rid", unpacked(frame, "x").alias("x")).orderBy("rid").collect()
+    assert [repr(r["x"]) for r in back] == [repr(v) for v in vectors]
+    column = vector_column(frame.where("gid = 0").orderBy("rid").select("x").toArrow()["x"])
+    np.testing.assert_array_equal(column.rows(np.array([3, 0, 19])), np.array(wide)[[3, 0, 19]])
