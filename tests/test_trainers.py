@@ -130,6 +130,21 @@ def test_greedy_scores_follow_their_definition(spark, monkeypatch, cached):
         assert stored.columns == ["gid", "rid", "k"]
 
 
+@pytest.mark.parametrize("counted", [300, 10 ** 6])
+def test_candidates_of_all_rounds_are_drawn_together(spark, tmp_path, counted):
+    """A group thought to be larger than it is comes up short at first, and is drawn again."""
+    frame = _frame(spark, {1: (np.arange(600.0).reshape(300, 2), np.ones(300)), 2: (np.ones((5, 2)), np.ones(5))})
+    drawn = greedy.draw_candidates(frame, {1: 25, 2: 3}, 4, {1: counted, 2: 5}, str(tmp_path))
+    rows = drawn.select("gid", "round", "rid", unpacked(drawn, "x").alias("x")).collect()
+    found = {}
+    for r in rows:
+        found.setdefault((r["gid"], r["round"]), set()).add(r["rid"])
+        assert r["gid"] == 2 or r["x"] == [2.0 * r["rid"], 2.0 * r["rid"] + 1]
+    assert {key: len(ids) for key, ids in found.items()} == {(1, r): 59 for r in range(25)} | {(2, r): 5 for r in range(3)}
+    ids, by_round, C = greedy.Drawn(drawn.where("part = 1")).of(1, range(12, 20))
+    assert [{ids[i] for i in own} for own in by_round] == [found[1, r] for r in range(12, 20)] and C[0, 0] == 2 * ids[0]
+
+
 def test_mini_batches_are_read_by_round_and_give_the_rule(spark, tmp_path):
     rng = np.random.default_rng(2)
     X, y = rng.normal(size=(200, 2)), np.where(rng.random(200) < 0.5, 1.0, -1.0)
