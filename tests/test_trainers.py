@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kernelframe.config import new_work_dir
+from kernelframe.config import checkpoint_root, new_work_dir
 from kernelframe.functions import arrow_passes as ap
 from kernelframe.functions import kernel_math as km
+from kernelframe.functions.columns import uniform
+from kernelframe.functions.draws import uniform_numbers
 from kernelframe.functions.vectors import unpacked, vector_column
 from kernelframe.plans import fold_jobs, greedy, kmeans
 from kernelframe.plans.baselines import SVM_BEND, SVM_REG, fit_linear_svm
-from kernelframe.plans.grouped import data_partitions, grouped_frame
+from kernelframe.plans.grouped import data_partitions, grouped_frame, persisted
 from kernelframe.plans.kmeans import distinct_vectors, random_starts
 from kernelframe.plans.sgd import SgdGroup, draw_batches, fit_sgd
 
@@ -166,6 +170,24 @@ def test_mini_batches_are_read_by_round_and_give_the_rule(spark, tmp_path):
     assert group.n_sampled == seen and group.w == pytest.approx(w, rel=1e-9)
 
 
+def test_mini_batches_are_picked_in_the_pass(spark):
+    """From rows in blocks, as drawn by the column expressions, without storing a batch."""
+    ids = [0, 1, -5, 2 ** 40, 2 ** 62 + 3]
+    rows = spark.createDataFrame([(g, i) for g in (7, -2 ** 33) for i in ids], "gid long, rid long")
+    for t in (1, 60):
+        want = rows.select("gid", "rid", uniform(9, F.lit(t), "gid", "rid").alias("u")).toPandas()
+        assert uniform_numbers(9, t, want.gid.to_numpy(), want.rid.to_numpy()).tolist() == want.u.tolist()
+    rng = np.random.default_rng(3)
+    frame = _frame(spark, {g: (rng.normal(size=(150, 2)), np.where(rng.random(150) < 0.5, 1.0, -1.0)) for g in (1, 2)})
+    stored = lambda: set(glob.glob(f"{checkpoint_root(spark).removeprefix('file://')}/kernelframe/*"))
+    before = stored()
+    plain = fit_sgd(frame, {1: SgdGroup("one_x", 3, 5.0)}, 5, 0.3, 9)[1]
+    with persisted(frame) as kept:
+        in_blocks = fit_sgd(kept, {1: SgdGroup("one_x", 3, 5.0)}, 5, 0.3, 9)[1]
+    assert stored() == before
+    assert in_blocks.batch_sizes == plain.batch_sizes and in_blocks.w == pytest.approx(plain.w, rel=1e-12)
+
+
 def test_starts_among_few_distinct_vectors(spark):
     X = np.array([[i % 90, 1.0] for i in range(20_000)])
     frame = _frame(spark, {1: (X, np.ones(len(X))), 2: (X[:3], np.ones(3))})
