@@ -13,7 +13,7 @@ from kernelframe.operators.upsert import merge_batch, read_latest
 from kernelframe.plans import catalog_jobs, irwls_jobs
 from kernelframe.sources import csv as csv_source
 from kernelframe.sources import libsvm, matrix
-from kernelframe.sources.tables import read_table
+from kernelframe.sources.tables import read_table, write_partitioned
 
 EXAMPLES = "dataset_id long, example_id long, split string, label double, features array<double>"
 MODELS = ("model_id long, dataset_id long, model_kind string, gamma double, n_centers int, intercept double, "
@@ -113,3 +113,9 @@ def test_a_backlog_of_days_takes_few_passes(spark, monkeypatch, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{most}/quarantine").count() == 4
         passes.append(len(parsed) - 1)
     assert passes == [1, 3]
+
+
+def test_partitioned_tables_have_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 50).select("id", (F.col("id") % 20).alias("part"))
+    back = write_partitioned(rows, f"{tmp_path}/table", "part")
+    assert len(list(tmp_path.glob("table/part=*/*.parquet"))) <= 40 and back.distinct().count() == 4000
