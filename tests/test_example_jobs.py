@@ -9,7 +9,7 @@ import pytest
 
 from kernelframe.plans import evaluation_jobs
 from kernelframe.plans.example_jobs import (
-    feature_ranges, feature_scaling_job, repeated_examples, scale_features, unseen_test_examples)
+    feature_ranges, feature_scaling_job, repeated_examples, scale_features, unseen_test_examples, vector_digest)
 
 from .helpers import assert_frames_match, duckdb_query
 
@@ -55,6 +55,16 @@ def test_repeated_examples_match_brute_force(spark):
     assert {r["example_id"] for r in unseen_test_examples(examples).collect()} == unseen
 
 
+def test_wide_vectors_are_compared_by_their_digests(spark):
+    """A shuffle by vector moves 32 bytes a row, and still tells nulls, lengths and signs of zero as before."""
+    vectors = [[0.0, 1.0], [-0.0, 1.0], [0.0, 1.0, 0.0], [float("nan")], [], None]
+    rows = spark.createDataFrame([(1, i, "train", 1.0, v) for i, v in enumerate(vectors)], SCHEMA)
+    found = [r[0] for r in rows.orderBy("example_id").select(vector_digest("features")).collect()]
+    assert found[0] == found[1] and len(set(found)) == 5 and found[5] is None and {len(d) for d in found[:5]} == {32}
+    plan = repeated_examples(rows)._jdf.queryExecution().executedPlan().toString()
+    assert not any("hashpartitioning" in line and "features" in line for line in plan.splitlines())
+
+
 def test_decision_thresholds_match_sql(spark, sf001):
     got = evaluation_jobs.decision_threshold_job(spark, sf001).toPandas()
     assert_frames_match(got, duckdb_query(sf001, evaluation_jobs.DECISION_THRESHOLD_SQL), ["model_id"])
